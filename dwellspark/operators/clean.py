@@ -18,6 +18,7 @@ from dwellspark.schema import (
     FIELD_BY_NAME,
     FIELDS,
     LISTING_COLUMNS,
+    MISSING_TOKENS,
 )
 
 HEADER_COLUMN = "postcode"
@@ -122,3 +123,62 @@ def fill_categoricals(table: DataFrame, columns: list[str] = CATEGORICAL_COLUMNS
     return table.withColumns(
         {c: F.coalesce(F.col(c).cast("string"), F.lit(missing)) for c in columns if c in table.columns}
     )
+
+
+def _typed_sql(field) -> str:
+    """DuckDB expression typing one text column as the cleaning chain does."""
+    c = field.name
+    missing = " OR ".join([f"{c} IS NULL"] + [f"{c} = '{t}'" for t in MISSING_TOKENS_SQL])
+    if c == "postcode":
+        return (f"CASE WHEN {missing} THEN NULL WHEN {c} LIKE '%.0' THEN left({c}, length({c}) - 2) "
+                f"ELSE {c} END")
+    if field.kind == "text":
+        return f"CASE WHEN {missing} THEN NULL ELSE {c} END"
+    if field.kind == "flag":
+        return f"CASE WHEN {c} = 'True' THEN true WHEN {c} = 'False' THEN false END"
+    as_double = (f"CASE WHEN {missing} THEN NULL WHEN regexp_full_match({c}, '{DECIMAL_TEXT_SQL}') "
+                 f"THEN TRY_CAST({c} AS DOUBLE) END")
+    if field.kind == "double":
+        return as_double
+    whole = (f"CASE WHEN {missing} THEN NULL WHEN regexp_full_match({c}, '{WHOLE_TEXT_SQL}') "
+             f"THEN TRY_CAST(regexp_extract({c}, '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) "
+             f"WHEN ({as_double}) = floor({as_double}) AND abs({as_double}) < 9007199254740992 "
+             f"THEN CAST({as_double} AS BIGINT) END")
+    if field.kind == "int":
+        return f"TRY_CAST({whole} AS INTEGER)"
+    return whole
+
+
+MISSING_TOKENS_SQL = [t.replace("'", "''") for t in MISSING_TOKENS]
+DECIMAL_TEXT_SQL = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+WHOLE_TEXT_SQL = r"\s*[+-]?[0-9]+(\.0*)?\s*"
+
+
+def _fill_sql(field) -> str:
+    c = field.name
+    if field.default is None:
+        return c
+    if field.kind == "flag":
+        return f"CASE WHEN {c} THEN 1 ELSE 0 END AS {c}"
+    if field.kind == "double":
+        return f"coalesce({c}, {float(field.default)}) AS {c}"
+    return f"coalesce({c}, '{field.default}') AS {c}"
+
+
+# DuckDB statement of the whole cleaning chain over the ``listing_rows`` view:
+# header lines dropped, text typed, distinct rows, required fields, postcode
+# filter, defaults filled. Tests compare the Spark job with it.
+CLEAN_LISTINGS_SQL = (
+    "WITH typed AS (SELECT "
+    + ", ".join(f"{_typed_sql(f)} AS {f.name}" for f in FIELDS)
+    + " FROM listing_rows WHERE postcode IS DISTINCT FROM 'Postcode'), "
+    + "kept AS (SELECT DISTINCT * FROM typed WHERE price IS NOT NULL AND area IS NOT NULL "
+    + "AND bedrooms IS NOT NULL AND postcode IS NOT NULL AND NOT regexp_matches(postcode, '[A-Za-z]')) "
+    + "SELECT " + ", ".join(_fill_sql(f) for f in FIELDS) + " FROM kept"
+)
+
+# Row and column counts of the cleaned table.
+TABLE_SHAPE_SQL = f"SELECT count(*)::BIGINT AS row_count, 20 AS column_count FROM ({CLEAN_LISTINGS_SQL})"
+
+# Header lines removed, every other CSV line kept as text.
+DROP_HEADER_ROWS_SQL = "SELECT * FROM listing_rows WHERE postcode IS DISTINCT FROM 'Postcode'"

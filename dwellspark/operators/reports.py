@@ -308,3 +308,40 @@ def first_seen_rows(typed: DataFrame) -> DataFrame:
     return per_run.groupBy(*LISTING_COLUMNS).agg(
         F.min("run_day").alias("first_run_day"), F.count(F.lit(1)).cast("bigint").alias("run_count")
     )
+
+
+# DuckDB statements over a ``cleaned`` relation (the cleaned listing table);
+# tests compare the Spark reports with them.
+PRICE_STATS_BY_POSTCODE_SQL = """
+SELECT postcode, count(*)::BIGINT AS listings, count(DISTINCT listing_id)::BIGINT AS distinct_ids,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price, avg(area) AS avg_area
+FROM cleaned GROUP BY postcode
+"""
+
+PRICE_PER_SQM_BY_SUBTYPE_SQL = """
+SELECT type, subtype, count(*)::BIGINT AS listings, sum(price) / sum(area) AS price_per_sqm,
+       avg(price / area) AS mean_ratio
+FROM cleaned WHERE area > 0 GROUP BY type, subtype
+"""
+
+MEDIAN_PRICE_BY_POSTCODE_SQL = """
+SELECT postcode, count(*)::BIGINT AS listings, quantile_cont(price, 0.5) AS median_price
+FROM cleaned GROUP BY postcode HAVING count(*) >= 5
+"""
+
+TOP_PRICED_PER_POSTCODE_SQL = """
+SELECT postcode, rank, listing_id, price FROM (
+  SELECT postcode, listing_id, price,
+         row_number() OVER (PARTITION BY postcode ORDER BY price DESC, listing_id ASC)::INTEGER AS rank
+  FROM (SELECT postcode, listing_id, max(price) AS price FROM cleaned
+        WHERE listing_id IS NOT NULL GROUP BY postcode, listing_id)
+) WHERE rank <= 3
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH q AS (SELECT type, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+           FROM cleaned GROUP BY type)
+SELECT c.type, c.listing_id, c.price, q.q1, q.q3
+FROM cleaned c JOIN q ON c.type IS NOT DISTINCT FROM q.type
+WHERE c.price < q.q1 - 1.5 * (q.q3 - q.q1) OR c.price > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
