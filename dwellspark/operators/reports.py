@@ -339,9 +339,8 @@ SELECT postcode, rank, listing_id, price FROM (
 """
 
 PRICE_OUTLIERS_SQL = """
-WITH q AS (SELECT type, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
-           FROM cleaned GROUP BY type)
 SELECT c.type, c.listing_id, c.price, q.q1, q.q3
-FROM cleaned c JOIN q ON c.type IS NOT DISTINCT FROM q.type
+FROM cleaned c JOIN (SELECT type, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+                     FROM cleaned GROUP BY type) q ON c.type IS NOT DISTINCT FROM q.type
 WHERE c.price < q.q1 - 1.5 * (q.q3 - q.q1) OR c.price > q.q3 + 1.5 * (q.q3 - q.q1)
 """
