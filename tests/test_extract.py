@@ -130,7 +130,7 @@ def test_extract_payload_script_counts_external_and_skips_comments(spark):
     assert E.extract_payload_script(pages).first().script == "PAYLOAD"
 
 
-def _python_reference(html):
+def _brute_force(html):
     """Straightforward per-page implementation used as a brute-force check."""
     pattern = re.compile(r"(?is)<!--.*?-->|<script\b[^>]*>(.*?)</script\s*>")
     scripts = [m.group(1) for m in pattern.finditer(html) if not m.group(0).startswith("<!--")]
@@ -167,7 +167,7 @@ def test_matches_brute_force_on_stored_pages(spark, data_dir, folder):
         elif html is None:
             expected, data = "no_script", None
         else:
-            expected, data = _python_reference(html)
+            expected, data = _brute_force(html)
         assert got[page_id].reason == expected, page_id
         if data is not None:
             for f in FIELDS:
