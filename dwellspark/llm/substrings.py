@@ -128,7 +128,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``docs`` has doc_id, text_hash and text. Spans may overlap.
     """
-    blocks = write_table(_blocks(docs, window))
+    parsed = write_table(_blocks(docs, window))
+    # Most borders occur once; their blocks are literal and go no further.
+    shared = parsed.groupBy("border").count().where("count > 1").select("border")
+    blocks = write_table(parsed.join(shared, "border", "left_semi"))
     contents = blocks.groupBy("border", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     borders = contents.groupBy("border").agg(F.min("content").alias("a"), F.max("content").alias("b"))
     partly = borders.where("a != b").select("border", F.lit(True).alias("partly"))
