@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An attribute list that may hold quoted values containing ">".
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Possessive, so that a tag of any length is read without backtracking.
+_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 
 COMMENT = r"<!--.*?-->"
 SCRIPT_ELEMENT = r"<script\b" + _ATTRS + r">.*?</script\s*>"

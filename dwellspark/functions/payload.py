@@ -42,11 +42,12 @@ def parse(payload: Column) -> Column:
     """Parse strict JSON text into a VARIANT; null when the text is not one JSON value.
 
     ``try_parse_json`` rejects NaN and single quotes but accepts text after the
-    first value. Wrapping the text in brackets turns any trailing value or
-    garbage into a syntax error, which the array-length check catches.
+    first value. Such text can close an array or an object that is put around
+    the payload, but not both, so the text must be one value inside either.
     """
-    single_value = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    return F.when(single_value, F.try_parse_json(payload))
+    in_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), payload, F.lit("}")))) == 1
+    return F.when(in_array & in_object, F.try_parse_json(payload))
 
 
 def outcome(parsed: Column) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellspark.operators.extract import resolve_and_analyze
 from dwellspark.schema import FIELDS, LISTING_COLUMNS, REJECT_REASONS
+from dwellspark.sources.storage import materialize
 
 
 def search_urls(categories: DataFrame) -> DataFrame:
@@ -51,11 +51,6 @@ def funnel_counts(pairs: DataFrame, kept: DataFrame, categories: DataFrame) -> D
     )
 
 
-def crawl_pairs(kept: DataFrame, pages: DataFrame, **options) -> DataFrame:
-    """Analysed pairs of kept links and fetches, keeping the link's category."""
-    return resolve_and_analyze(kept, pages, **options)
-
-
 def reject_reasons_by_day(analyzed: DataFrame) -> DataFrame:
     """Fetches per UTC day of fetch and outcome, with the share of the day."""
     day = F.to_date(F.col("fetched_at"))
@@ -129,54 +124,43 @@ def field_fill_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def payload_key_inventory(parsed_ok: DataFrame, max_depth: int = 32) -> DataFrame:
+def payload_key_inventory(parsed_ok: DataFrame) -> DataFrame:
     """Object paths found in usable payloads: pages holding each, nulls and falsy values.
 
     ``parsed_ok`` has one ``parsed`` VARIANT per accepted page. Paths are
-    found level by level by exploding each object as a map (never arrays);
-    each level is persisted and the walk stops at the first empty level, so
-    the number of passes is the nesting depth of the payloads. A key occurs
+    found level by level by exploding each object as a map (never arrays) until
+    no object is left, so the number of passes is the nesting depth of the
+    payloads. Only child objects are stored for the next level. A key occurs
     once per object, so each (path, page) pair is counted once.
     """
-    level = parsed_ok.select(
-        F.lit(None).cast("string").alias("prefix"), F.col("parsed").alias("value")
-    )
-    counted = []
-    held = []
-    for _ in range(max_depth):
-        # Only objects convert to a map; arrays and scalars give null and
-        # therefore no entries, so the walk never descends into arrays.
+    members = F.try_variant_get("child", "$", "map<string,variant>")
+    items = F.try_variant_get("child", "$", "array<variant>")
+    # Only scalars are written as text to be compared.
+    scalar = F.to_json("child")
+    zero = ~scalar.startswith('"') & (F.try_variant_get("child", "$", "double") == 0)
+    falsy = (
+        F.when(members.isNotNull(), F.size(members) == 0).when(items.isNotNull(), F.size(items) == 0)
+        .otherwise(scalar.isin("false", '""') | F.coalesce(zero, F.lit(False)))
+    )
+    level = parsed_ok.select(F.lit(None).cast("string").alias("prefix"), F.col("parsed").alias("value"))
+    result = parsed_ok.sparkSession.createDataFrame([], "path string, pages bigint, nulls bigint, falsy bigint")
+    while True:
         entries = level.select(
             "prefix", F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("key", "child")
-        ).select(
-            F.when(F.col("prefix").isNull(), F.col("key"))
-            .otherwise(F.concat_ws(".", "prefix", "key")).alias("path"),
-            "child",
-        ).persist()
-        held.append(entries)
-        if entries.isEmpty():
-            break
-        text = F.to_json("child")
-        zero = (~text.startswith('"')) & (F.try_variant_get("child", "$", "double") == 0)
-        falsy = text.isin("false", '""', "[]", "{}") | zero
-        counted.append(entries.groupBy("path").agg(
-            F.count(F.lit(1)).alias("pages"),
-            F.count_if(F.is_variant_null("child")).alias("nulls"),
-            F.count_if(falsy).alias("falsy"),
-        ).persist())
-        counted[-1].count()
-        level = entries.select(F.col("path").alias("prefix"), F.col("child").alias("value"))
-    for df in held:
-        df.unpersist()
-    result = counted[0] if counted else None
-    for more in counted[1:]:
-        result = result.unionByName(more)
-    if result is None:
-        return parsed_ok.sparkSession.createDataFrame([], "path string, pages bigint, nulls bigint, falsy bigint")
-    return result.select("path", *[F.col(c).cast("bigint") for c in ("pages", "nulls", "falsy")])
+        ).select(F.concat_ws(".", "prefix", "key").alias("path"), "child")
+        counts = materialize(entries.groupBy("path").agg(
+            F.count(F.lit(1)).cast("bigint").alias("pages"),
+            F.count_if(F.is_variant_null("child")).cast("bigint").alias("nulls"),
+            F.count_if(falsy).cast("bigint").alias("falsy"),
+        ))
+        if counts.isEmpty():
+            return result
+        result = result.unionByName(counts)
+        level = materialize(entries.where(members.isNotNull() & (F.size(members) > 0))
+                            .select(F.col("path").alias("prefix"), F.col("child").alias("value")))
 
 
 __all__ = [
-    "search_urls", "funnel_counts", "crawl_pairs", "reject_reasons_by_day", "search_page_coverage",
+    "search_urls", "funnel_counts", "reject_reasons_by_day", "search_page_coverage",
     "top_linked_listings", "field_fill_rates", "payload_key_inventory", "FIELDS",
 ]

@@ -18,7 +18,7 @@ from dwellspark.schema import FIELDS, LISTING_COLUMNS
 PAYLOAD_INDEX = 11
 
 
-def _barrier(df: DataFrame, keep: list[str], **computed) -> DataFrame:
+def barrier(df: DataFrame, keep: list[str], **computed) -> DataFrame:
     """Compute expensive columns once per row.
 
     The columns are computed in a projection and then passed through a
@@ -85,7 +85,7 @@ def unwrap_payload(scripts: DataFrame, prefix: str = P.PAYLOAD_PREFIX) -> DataFr
 
 def parse_payload(payloads: DataFrame) -> DataFrame:
     """Classify each payload as ``ok``, ``bad_json`` or ``missing_key``, with its id."""
-    parsed = _barrier(payloads, ["page_id"], parsed=P.parse(F.col("payload")))
+    parsed = barrier(payloads, ["page_id"], parsed=P.parse(F.col("payload")))
     return parsed.select(
         "page_id",
         P.outcome(F.col("parsed")).alias("outcome"),
@@ -98,11 +98,11 @@ def parsed_pages(pages: DataFrame, index: int = PAYLOAD_INDEX,
                  prefix: str = P.PAYLOAD_PREFIX) -> DataFrame:
     """Page metadata with the payload script and its parsed VARIANT, each computed once."""
     meta = ["page_id", "url", "status", "fetched_at"]
-    with_script = _barrier(
+    with_script = barrier(
         pages, meta,
         script=F.when(F.col("status") == 200, H.script_at(F.col("html"), index)),
     )
-    return _barrier(
+    return barrier(
         with_script, meta + ["script"],
         parsed=P.parse(P.unwrap(F.col("script"), prefix)),
     )

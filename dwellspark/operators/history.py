@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellspark.operators.components import connected_components
 from dwellspark.schema import LISTING_COLUMNS
+from dwellspark.sources.storage import materialize
 
 RECORD_FIELDS = [c for c in LISTING_COLUMNS if c != "listing_id"]
 
@@ -103,29 +105,28 @@ def price_drop_alerts(records: DataFrame) -> DataFrame:
     return paired.where(F.col("new_price") < F.col("old_price"))
 
 
-def delisted_listings(store: DataFrame, records: DataFrame, last_fetch: Column | None = None,
-                      pages: DataFrame | None = None, days: int = 7) -> DataFrame:
+def delisted_listings(store: DataFrame, analyzed: DataFrame, days: int = 7) -> DataFrame:
     """Store listings with no accepted fetch in the last ``days`` UTC days of the crawl.
 
-    The window ends with the day of the greatest fetched_at of ``pages``
-    (``records`` when not given).
+    ``analyzed`` holds every fetch with its reason. The newest accepted fetch
+    of a listing tells both when it was last seen and whether that lies in the
+    window, so one pass over the fetches answers all; fetches without a listing
+    only contribute the end of the window.
     """
-    source = pages if pages is not None else records
-    last_day = source.agg(F.to_date(F.max("fetched_at")).alias("d")).first()["d"]
-    if last_day is None:
-        recent = records.limit(0)
-    else:
-        start = F.date_sub(F.lit(last_day), days - 1)
-        recent = records.where(F.to_date("fetched_at").between(start, F.lit(last_day)))
-    fetched_ids = recent.where(F.col("listing_id").isNotNull()).select("listing_id").distinct()
+    accepted = F.col("reason").isNull() & F.col("listing_id").isNotNull()
+    last = materialize(
+        analyzed.groupBy(F.when(accepted, F.col("listing_id")).alias("listing_id"))
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
+    )
+    last_day = last.agg(F.to_date(F.max("last_fetched_at")).alias("d")).first()["d"]
     stored = store.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(
         F.max("loaded_at").alias("last_loaded_at")
     )
-    last_ok = records.where(F.col("listing_id").isNotNull()).groupBy("listing_id").agg(
-        F.max("fetched_at").alias("last_fetched_at")
-    )
-    gone = stored.join(fetched_ids, "listing_id", "left_anti")
-    return gone.join(last_ok, "listing_id", "left").select("listing_id", "last_loaded_at", "last_fetched_at")
+    both = stored.join(last, "listing_id", "left").select("listing_id", "last_loaded_at", "last_fetched_at")
+    if last_day is None:
+        return both
+    start = F.date_sub(F.lit(last_day), days - 1)
+    return both.where(F.col("last_fetched_at").isNull() | (F.to_date("last_fetched_at") < start))
 
 
 def failed_latest_fetch(analyzed: DataFrame) -> DataFrame:
@@ -177,14 +178,7 @@ def merge_listings(store: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def append_batch(store: DataFrame, batch: DataFrame, loaded_at) -> DataFrame:
-    """The store with the batch appended, all batch rows sharing one load time."""
-    rows = batch.select(*LISTING_COLUMNS, F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
-    return store.select(*LISTING_COLUMNS, "loaded_at").unionByName(rows)
-
-
-def relisted_property_groups(cleaned: DataFrame, max_area_gap: float = 1.0,
-                             max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def relisted_property_groups(cleaned: DataFrame, max_area_gap: float = 1.0) -> DataFrame:
     """Connected groups of listing ids linked through near-identical attributes.
 
     Two ids are linked when rows of each share postcode, type and bedrooms
@@ -193,16 +187,15 @@ def relisted_property_groups(cleaned: DataFrame, max_area_gap: float = 1.0,
     linked, and only neighbouring buckets can link, when the smallest area of
     the upper one is within the gap of the largest of the lower one. Chains
     of linked buckets form segments, found with a window over the bucket
-    summary (one row per bucket, not per listing). Listing ids are then
-    grouped by min-label propagation over the bipartite graph of ids and
-    segments, with the lineage cut by checkpoints. No pair of rows is ever
-    formed.
+    summary (one row per bucket, not per listing). Every id of a segment is
+    linked to the segment's smallest, and the groups are the connected
+    components of those links. No pair of rows is ever formed.
     """
     rows = cleaned.where(
         F.col("listing_id").isNotNull() & F.col("postcode").isNotNull() & F.col("type").isNotNull()
         & F.col("bedrooms").isNotNull() & F.col("area").isNotNull()
     ).select("listing_id", "postcode", "type", "bedrooms", "area",
-             F.floor(F.col("area") / max_area_gap).alias("bucket"))
+             F.floor(F.col("area") / max_area_gap).alias("bucket")).distinct()
     block = ["postcode", "type", "bedrooms"]
     buckets = rows.groupBy(*block, "bucket").agg(F.min("area").alias("lo"), F.max("area").alias("hi"))
     w = Window.partitionBy(*block).orderBy("bucket")
@@ -212,34 +205,12 @@ def relisted_property_groups(cleaned: DataFrame, max_area_gap: float = 1.0,
     )
     starts = buckets.withColumn("__start", F.when(linked_to_prev, 0).otherwise(1))
     segments = starts.withColumn("segment", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    seg_key = F.xxhash64(*[F.col(c) for c in block], F.col("segment"))
-    seg_of_bucket = segments.select(*block, "bucket", seg_key.alias("seg"))
-    edges = rows.join(seg_of_bucket, [*block, "bucket"], "inner").select("listing_id", "seg").distinct()
-
-    spark: SparkSession = cleaned.sparkSession
-    edges = edges.checkpoint(eager=True) if _can_checkpoint(spark) else edges.persist()
-    labels = edges.select("listing_id").distinct().withColumn("label", F.col("listing_id"))
-    for round_no in range(max_rounds):
-        seg_label = edges.join(labels, "listing_id").groupBy("seg").agg(F.min("label").alias("seg_label"))
-        proposed = edges.join(seg_label, "seg").groupBy("listing_id").agg(F.min("seg_label").alias("new"))
-        updated = labels.join(proposed, "listing_id", "left").select(
-            "listing_id",
-            F.least("label", F.coalesce("new", "label")).alias("label"),
-            F.col("label").alias("__old"),
-        )
-        if _can_checkpoint(spark) and round_no % checkpoint_every == checkpoint_every - 1:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        changed = updated.where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = updated.select("listing_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
-        "listing_id", F.col("label").alias("group_id"), "group_size"
-    )
-
-
-def _can_checkpoint(spark: SparkSession) -> bool:
-    return spark.sparkContext._jsc.sc().getCheckpointDir().isDefined()
+    members = materialize(rows.join(segments.select(*block, "bucket", "segment"), [*block, "bucket"])
+                          .select("listing_id", *block, "segment").distinct())
+    first = members.groupBy(*block, "segment").agg(F.min("listing_id").alias("b"))
+    links = members.join(first, [*block, "segment"]).select(F.col("listing_id").alias("a"), "b")
+    roots = connected_components(links)
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    return roots.join(sizes, "root").select(
+        F.col("node").alias("listing_id"), F.col("root").alias("group_id"), "group_size"
+    )

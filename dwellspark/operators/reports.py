@@ -203,34 +203,27 @@ def new_listings_by_day(typed: DataFrame) -> DataFrame:
     return on_first.groupBy("run_day", "type").agg(F.count(F.lit(1)).cast("bigint").alias("new_listings"))
 
 
-def approx_distinct_listings_by_day(typed: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct listing ids per run day from HyperLogLog++ sketches.
+def approx_distinct_listings_by_day(typed: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct listing ids per run day from theta sketches.
 
-    Days whose estimate is below ``exact_below`` are counted exactly from
-    their own rows, so small days carry no sketch error.
+    A sketch keeps up to ``2**log_entries`` hashes, so it is exact for small
+    days and within about one per cent for large ones.
     """
-    rows = typed.where(F.col("listing_id").isNotNull())
-    est = rows.groupBy("run_day").agg(
-        F.approx_count_distinct("listing_id", rsd).alias("__est"),
+    return typed.where(F.col("listing_id").isNotNull()).groupBy("run_day").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("listing_id", log_entries)).cast("bigint").alias("listings"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
     )
-    small = est.where(F.col("__est") < exact_below).select("run_day")
-    exact = rows.join(small, "run_day", "left_semi").groupBy("run_day").agg(
-        F.count_distinct("listing_id").alias("__exact")
-    )
-    return est.join(exact, "run_day", "left").select(
-        "run_day", F.coalesce("__exact", "__est").cast("bigint").alias("listings"), "rows"
-    )
 
 
 def approx_top_postcodes(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Postcodes holding at least ``min_share`` of the non-missing rows.
 
-    Counts per postcode are combined map-side, so the shuffle carries one
-    row per postcode and partition; the counts are exact.
+    Missing are null, empty text, ``nan`` and ``None``. Counts per postcode are
+    combined map-side, so the shuffle carries one row per postcode and
+    partition; the counts are exact.
     """
-    pc = X.to_postcode(F.col("postcode"))
-    counts = rows.select(pc.alias("postcode")).where(F.col("postcode").isNotNull()).groupBy("postcode").agg(
+    given = rows.where(F.col("postcode").isNotNull() & ~F.col("postcode").isin("", "nan", "None"))
+    counts = given.groupBy(F.regexp_replace("postcode", r"\.0\z", "").alias("postcode")).agg(
         F.count(F.lit(1)).alias("rows")
     )
     total = counts.agg(F.sum("rows")).first()[0] or 0

@@ -93,17 +93,17 @@ def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir
     cuts the lineage so that the listing CSV, the reject table, the reject
     report and the returned rows all read the same materialised pairs.
     Outputs: ``pairs`` (Parquet), ``listings_<category>`` (headed CSV,
-    appended), ``rejects_<category>`` (Parquet) and ``reject_counts_<category>``.
+    replaced), ``rejects_<category>`` (Parquet) and ``reject_counts_<category>``.
     """
     pairs_path = f"{out_dir}/pairs_{category}"
-    _category_pairs(spark, tables_dir, category).write.mode("errorifexists").parquet(pairs_path)
+    _category_pairs(spark, tables_dir, category).write.mode("overwrite").parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
     accepted = pairs.where(F.col("reason").isNull()).select("href", "page_id", *LISTING_COLUMNS)
-    listing_csv.append_csv(accepted.select(*LISTING_COLUMNS), f"{out_dir}/listings_{category}")
+    listing_csv.write_csv(accepted.select(*LISTING_COLUMNS), f"{out_dir}/listings_{category}")
     rejects = pairs.where(F.col("reason").isNotNull()).select("search_page_id", "position", "href",
                                                               "page_id", "status", "reason")
-    rejects.write.mode("errorifexists").parquet(f"{out_dir}/rejects_{category}")
-    rejects.groupBy("reason").count().write.mode("errorifexists").parquet(f"{out_dir}/reject_counts_{category}")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects_{category}")
+    rejects.groupBy("reason").count().write.mode("overwrite").parquet(f"{out_dir}/reject_counts_{category}")
     return accepted
 
 
@@ -113,18 +113,19 @@ def ingest_listings(spark: SparkSession, tables_dir: str, category: str = "apart
 
 
 def combine_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both categories' raw records in one table, appended to the combined CSV."""
+    """Both categories' raw records in one table, written as a block of the combined CSV."""
     out_dir = new_run_dir(spark, "combine_listings")
     return combine_into(spark, tables_dir, out_dir)
 
 
 def combine_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Ingest both categories into ``out_dir``; a repeated run replaces what an earlier one left there."""
     parts = []
     for category in CATEGORIES:
         rows = ingest_category(spark, tables_dir, category, out_dir)
         parts.append(rows.select(F.lit(category).alias("category"), *LISTING_COLUMNS))
     combined = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    listing_csv.append_csv(combined.select(*LISTING_COLUMNS), f"{out_dir}/listings_combined")
+    listing_csv.write_csv(combined.select(*LISTING_COLUMNS), f"{out_dir}/listings_combined")
     return combined
 
 

@@ -6,13 +6,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellspark.operators import extract as E
 from dwellspark.operators import history as HI
 from dwellspark.plans.listings import cleaned_table, typed_rows
 from dwellspark.schema import LISTING_COLUMNS
-from dwellspark.session import ensure_checkpoint_dir, new_run_dir
+from dwellspark.session import new_run_dir
 from dwellspark.sources import store
+from dwellspark.sources.storage import materialize
 from dwellspark.sources.tables import read_listing_store, read_stored_pages, table_path
 
 
@@ -37,9 +39,8 @@ def price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delisted_listings(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Stored listings that the last ``days`` crawl days no longer return."""
-    pages = read_stored_pages(spark, tables_dir)
-    return HI.delisted_listings(read_listing_store(spark, tables_dir), E.accepted_records(pages),
-                                pages=pages, days=days)
+    analyzed = E.analyze_pages(read_stored_pages(spark, tables_dir))
+    return HI.delisted_listings(read_listing_store(spark, tables_dir), analyzed, days)
 
 
 def failed_latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,10 +62,25 @@ def newest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where(F.col("run_day") == F.lit(last_day))
 
 
+def refresh_history(spark: SparkSession, batch: DataFrame, batch_name: str, out_dir: str) -> DataFrame:
+    """Add to the stored history the rows of a batch that it lacks, and return the history.
+
+    Each batch has a folder of its own, which a replay overwrites with the same
+    rows; files of other batches are only read.
+    """
+    schema = T.StructType([*batch.select(*LISTING_COLUMNS).schema, T.StructField("batch", T.StringType())])
+    history = spark.read.schema(schema).parquet(out_dir)
+    others = history.where(F.col("batch") != batch_name)
+    HI.rows_not_in(batch, others).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_name}")
+    return spark.read.schema(schema).parquet(out_dir).select(*LISTING_COLUMNS)
+
+
 def refresh_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing table as history plus the newest batch's unseen rows."""
-    history = read_listing_store(spark, tables_dir)
-    return HI.refresh(history, newest_batch(spark, tables_dir))
+    """The distinct rows of the listing table, with the newest batch's unseen rows appended."""
+    out_dir = f"{new_run_dir(spark, 'refresh_listings')}/history"
+    stored = read_listing_store(spark, tables_dir).select(*LISTING_COLUMNS).dropDuplicates(LISTING_COLUMNS)
+    stored.write.parquet(f"{out_dir}/batch=stored")
+    return refresh_history(spark, newest_batch(spark, tables_dir), "newest", out_dir)
 
 
 def merge_into_listing_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,53 +96,41 @@ def merge_into_listing_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_history(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataFrame:
-    """Replay every run day in order into a distinct history, resumable after a stop.
+    """Distinct listing history with the run day that first produced each row, resumable after a stop.
 
-    Each run appends only the rows the history lacks to ``out_dir/history``
-    under a ``first_run_day=`` folder, then records the run in
-    ``out_dir/progress``. A restart skips recorded runs; a run interrupted
-    before its record is written is replayed with its folder overwritten, so
-    nothing is lost or repeated.
+    The first day of a row over all runs that aren't recorded yet comes from one
+    aggregate; rows that recorded runs hold are left out by one join. Files go to
+    a ``first_run_day=`` folder per run, and the runs are recorded only when all
+    are written. A restart after a stop, at any point, overwrites the folders of
+    unrecorded runs with the same rows.
     """
-    ensure_checkpoint_dir(spark)
     history_path, progress_path = f"{out_dir}/history", f"{out_dir}/progress"
-    days = [r[0] for r in typed.select("run_day").distinct().orderBy("run_day").collect()]
-    done = set()
-    if _exists(spark, progress_path):
-        done = _done_runs(spark, progress_path)
-    rows = typed.select(*LISTING_COLUMNS, "run_day").persist()
-    for day in days:
-        if day in done:
-            continue
-        batch = rows.where(F.col("run_day") == F.lit(day))
-        if _exists(spark, history_path):
-            history = _history_before(spark, history_path, day)
-            new = HI.rows_not_in(batch, history)
-        else:
-            new = batch.select(*LISTING_COLUMNS).dropDuplicates(LISTING_COLUMNS)
-        new.write.mode("overwrite").parquet(f"{history_path}/first_run_day={day.isoformat()}")
-        _mark_done(spark, progress_path, day)
-    rows.unpersist()
-    back = spark.read.parquet(history_path)
-    return back.select(*LISTING_COLUMNS, F.col("first_run_day").cast("date"))
-
-
-def _history_before(spark: SparkSession, history_path: str, day: dt.date) -> DataFrame:
-    back = spark.read.parquet(history_path)
-    return back.where(F.col("first_run_day").cast("date") < F.lit(day)).select(*LISTING_COLUMNS)
+    days = {r[0] for r in typed.select("run_day").distinct().collect()}
+    done = _done_runs(spark, progress_path) if _exists(spark, progress_path) else set()
+    pending = sorted(days - done)
+    schema = T.StructType([*typed.select(*LISTING_COLUMNS).schema, T.StructField("first_run_day", T.DateType())])
+    if pending:
+        rows = typed.where(F.col("run_day").isin(pending))
+        new = rows.groupBy(*LISTING_COLUMNS).agg(F.min("run_day").alias("first_run_day"))
+        if done:
+            known = spark.read.schema(schema).parquet(history_path).where(F.col("first_run_day").isin(sorted(done)))
+            # Stored first: the folders that are read here may be written below.
+            new = materialize(new.join(known, HI.null_safe_match(new, known, LISTING_COLUMNS), "left_anti"))
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("first_run_day").parquet(history_path)
+        for day in pending:
+            _mark_done(spark, progress_path, day)
+    return spark.read.schema(schema).parquet(history_path)
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def _mark_done(spark: SparkSession, progress_path: str, day: dt.date) -> None:
     """Record a completed run as an empty marker file named after its day."""
-    jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, progress_path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, day.isoformat()), True).close()
+    p, fs = _fs(spark, f"{progress_path}/{day.isoformat()}")
+    fs.create(p, True).close()
 
 
 def _done_runs(spark: SparkSession, progress_path: str) -> set[dt.date]:
@@ -135,9 +139,8 @@ def _done_runs(spark: SparkSession, progress_path: str) -> set[dt.date]:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
 
 
 def rebuild_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +150,6 @@ def rebuild_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def relisted_property_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of listing ids linked through near-identical attributes."""
-    ensure_checkpoint_dir(spark)
     return HI.relisted_property_groups(cleaned_table(spark, tables_dir))
 
 

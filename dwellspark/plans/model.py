@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from dwellspark.operators import clean as K
 from dwellspark.operators import features as FE
 from dwellspark.operators import model as M
-from dwellspark.plans.listings import cleaned_table, typed_rows
+from dwellspark.plans.listings import cleaned_table
+from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import ensure_checkpoint_dir, new_run_dir, work_dir
 from dwellspark.sources.tables import read_listing_rows, table_path
 
@@ -57,7 +58,8 @@ def trained_model(spark: SparkSession, tables_dir: str, gbt_settings: dict | Non
     """The fitted price model, the split table it was trained on and the model path.
 
     The split table is written once under the model's folder, so training and
-    every later scoring read the same materialised rows.
+    every later scoring read the same materialised rows. The fitted model scores
+    the test rows before it is saved; ``fitted_predictions`` keeps the result.
     """
     settings = dict(M.GBT_SETTINGS, **(gbt_settings or {}))
     base = f"{work_dir(spark)}/price_model/{model_key(spark, tables_dir, settings)}"
@@ -68,6 +70,8 @@ def trained_model(spark: SparkSession, tables_dir: str, gbt_settings: dict | Non
     if refit or not _exists(spark, f"{model_path}/metadata"):
         ensure_checkpoint_dir(spark)
         model = M.fit_price_model(data.where(F.col("split") == "train"), settings)
+        test = data.where(F.col("split") == "test")
+        M.predict(model, test, (*LISTING_COLUMNS,)).write.mode("overwrite").parquet(f"{base}/fitted_predictions")
         M.save_model(model, model_path)
     return M.load_model(model_path), data, model_path
 
@@ -121,17 +125,14 @@ def price_model_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the fitted model to a new path, reload it and score the test rows with both."""
-    model, data, _ = trained_model(spark, tables_dir)
+    """Save the model to a new path, reload it and score again the rows that it scored when it was fitted."""
+    model, _, model_path = trained_model(spark, tables_dir)
     path = f"{new_run_dir(spark, 'save_price_model')}/model"
     M.save_model(model, path)
-    M.save_model(model, path)
-    reloaded = M.load_model(path)
-    test = data.where(F.col("split") == "test").withColumn("__row", F.monotonically_increasing_id())
-    test = test.persist()
-    before = M.predict(model, test, ("__row", "listing_id"))
-    after = M.predict(reloaded, test, ("__row",)).withColumnRenamed("prediction", "reloaded_prediction")
-    return before.join(after, "__row").select("listing_id", "prediction", "reloaded_prediction")
+    fitted = spark.read.parquet(f"{model_path.removesuffix('/model')}/fitted_predictions")
+    scored = fitted.withColumnRenamed("prediction", "before")
+    return M.predict(M.load_model(path), scored, ("listing_id", "before")).select(
+        "listing_id", F.col("before").alias("prediction"), F.col("prediction").alias("reloaded_prediction"))
 
 
 def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The hold-out error and the test predictions are written beside the model.
     """
-    model, data, model_path = trained_model(spark, tables_dir)
+    model, data, _ = trained_model(spark, tables_dir, refit=True)
     out = new_run_dir(spark, "train_price_model")
     preds_path = f"{out}/test_predictions"
     M.predict(model, data.where(F.col("split") == "test")).write.mode("overwrite").parquet(preds_path)
@@ -177,6 +178,3 @@ def score_new_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     last_day = rows.agg(F.max("run_day")).first()[0]
     newest = K.fill_categoricals(K.clean(rows.where(F.col("run_day") == F.lit(last_day))))
     return M.predict(model, newest)
-
-
-__all__ = ["typed_rows"]

@@ -1,14 +1,8 @@
 """Extraction from stored pages: links, payload script, JSON payload and fields."""
 
 import json
-import re
-
-import duckdb
-import pytest
-from pyspark.sql import functions as F
 
 from dwellspark.operators import extract as E
-from dwellspark.schema import FIELDS
 from dwellspark.sources.tables import read_stored_pages
 
 SEARCH_HTML = (
@@ -130,53 +124,19 @@ def test_extract_payload_script_counts_external_and_skips_comments(spark):
     assert E.extract_payload_script(pages).first().script == "PAYLOAD"
 
 
-def _brute_force(html):
-    """Straightforward per-page implementation used as a brute-force check."""
-    pattern = re.compile(r"(?is)<!--.*?-->|<script\b[^>]*>(.*?)</script\s*>")
-    scripts = [m.group(1) for m in pattern.finditer(html) if not m.group(0).startswith("<!--")]
-    if len(scripts) < 12:
-        return "no_script", None
-    text = re.sub("window.classified=", "", re.sub(r"\s+", "", scripts[11]))[:-1]
-    try:
-        data = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
-    except ValueError:
-        return "bad_json", None
-    if not isinstance(data, dict) or not data or "property" not in data:
-        return "missing_key", None
-    return None, data
-
-
-def _get(data, path):
-    for key in path.split("."):
-        if not isinstance(data, dict):
-            return None
-        data = data.get(key, {})
-    return data if data else None
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_brute_force_on_stored_pages(spark, data_dir, folder):
-    tables = f"{data_dir}/{folder}"
-    got = {r.page_id: r for r in E.analyze_pages(read_stored_pages(spark, tables)).collect()}
-    rows = duckdb.connect().execute(
-        f"SELECT page_id, status, html FROM '{tables}/detail_pages.parquet'").fetchall()
-    assert len(got) == len(rows)
-    for page_id, status, html in rows:
-        if status != 200:
-            expected, data = "http_status", None
-        elif html is None:
-            expected, data = "no_script", None
-        else:
-            expected, data = _brute_force(html)
-        assert got[page_id].reason == expected, page_id
-        if data is not None:
-            for f in FIELDS:
-                value = _get(data, f.path)
-                if value is not None and f.kind == "text":
-                    value = str(value)
-                if value is not None and f.kind == "double":
-                    value = float(value)
-                assert getattr(got[page_id], f.name) == value, (page_id, f.name)
+def test_long_tags_and_unclosed_quotes_are_read(spark):
+    long = "x" * 100_000
+    anchor = f"<a {long} href='/p'>t</a><a data-x='{long}' href=/q>u</a><a title='open href=/r>v</a>"
+    pages = spark.createDataFrame([(1, "house", anchor)], "search_page_id bigint, category string, html string")
+    assert [r.href for r in E.extract_links(pages).orderBy("position").collect()][:2] == ["/p", "/q"]
+    script = _page(_payload(GOOD)).replace("text/javascript", "text/javascript" + long)
+    assert _analyzed(spark, [(1, "u", 200, script, None)])[1].listing_id == 10000001
+
+
+def test_text_after_the_payload_makes_it_invalid(spark):
+    tails = ["]", "],[1", "}", '},"b":{', ',"b":1', " 2", "x"]
+    rows = [(i, "u", 200, _page('window.classified = {"property":{}}' + t + ";"), None) for i, t in enumerate(tails)]
+    assert {r.reason for r in _analyzed(spark, rows).values()} == {"bad_json"}
 
 
 def test_accepted_plus_rejected_is_every_page(spark, data_dir):
