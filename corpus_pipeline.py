@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellspark.llm import bpe, mixing, quality, queries, secret_spans, simhash
-from dwellspark.llm.storage import write_table
+from dwellspark.sources.storage import write_table
 from dwellspark.sources.tables import table_path
 
 

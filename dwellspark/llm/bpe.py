@@ -26,7 +26,7 @@ from dwellspark.llm.batches import split_words, text_chunks, word_codes
 
 _NO_RANK = np.int64(1 << 62)
 #: Larger pieces repeat fewer words.
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 12 << 20
 #: From here on, what counts as a letter depends on a library's Unicode version.
 _NEW_LETTERS = "\u0558"
 #: Characters that stand for themselves when bytes are written as characters; the others follow from U+0100.

@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellspark.llm.storage import write_table
+from dwellspark.sources.storage import write_table
 
 #: Spellings that count as equal, as in the guidelines for matching licence texts.
 EQUIVALENT = {

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dwellspark.llm.storage import materialize, write_table
+from dwellspark.sources.storage import materialize, write_table
 
 BLOCK_ROWS = 4096
 #: Up to so many sources are broadcast; more are joined by a shuffle.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellspark.llm.storage import materialize, write_table
+from dwellspark.sources.storage import materialize, write_table
 
 #: Kind, pattern, group that holds the value, least length of that value.
 KINDS = (

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.llm.batches import hash_strings, split_words, text_chunks, word_codes
-from dwellspark.llm.storage import materialize, write_table
+from dwellspark.sources.storage import materialize, write_table
 
 WINDOW = 50
 _GRAM = 16

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellspark.llm.storage import write_table
+from dwellspark.sources.storage import write_table
 
 #: Bits per key of a filter, and hash functions.
 BITS_PER_KEY = 12
