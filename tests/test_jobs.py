@@ -11,9 +11,11 @@ from dwellspark.operators import clean as K
 from dwellspark.operators import crawl as C
 from dwellspark.operators import features as FE
 from dwellspark.operators import history as HI
+from dwellspark.operators import model as M
 from dwellspark.operators import reports as R
 from dwellspark.plans import daily
 from dwellspark.plans import history as H
+from dwellspark.plans import model as MJ
 from dwellspark.schema import LISTING_COLUMNS, TYPED_ROWS_SCHEMA
 
 
@@ -116,3 +118,11 @@ def test_daily_run_reports_one_row_and_can_be_repeated(spark, data_dir, scratch)
     assert len(first) == 1 and first == again and first[0].raw_rows > 0 and first[0].mae > 0
     cleaned = spark.read.parquet(f"{scratch}/{first[0].run_day}/cleaned")
     assert first[0].cleaned_rows == cleaned.count() and K.table_shape(cleaned).count() == 1
+
+
+def test_saved_model_predicts_as_when_it_was_fitted(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(M, "GBT_SETTINGS", {"maxIter": 2, "maxDepth": 2, "seed": 42})
+    trained = MJ.train_price_model(spark, f"{data_dir}/sf0.001")
+    saved = MJ.save_price_model(spark, f"{data_dir}/sf0.001").collect()
+    assert len(saved) == trained.count() > 0 and trained.schema["listing_id"].dataType.typeName() == "long"
+    assert all(r.prediction == r.reloaded_prediction for r in saved)
