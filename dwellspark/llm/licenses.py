@@ -4,11 +4,14 @@ Case, punctuation, copyright lines and spellings that mean the same are
 normalised, and the digest of the whole text is looked up among those of known
 licences by a hash join. Notices such as "Licensed under the MIT License." are
 looked up in the same way, each line as a text of its own. A digest is only made
-where the canonical length equals that of a known text.
+where the canonical length equals that of a known text. Known texts are kept under each usual heading and under none, with
+and without what follows their terms. The full Creative Commons texts aren't
+among them; those licences are found by their notices only.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 from itertools import product
 
@@ -21,7 +24,7 @@ from dwellspark.sources.storage import write_table
 EQUIVALENT = {
     "licence": "license", "sub license": "sublicense", "copyright owner": "copyright holder", "favour": "favor",
     "acknowledgement": "acknowledgment", "authorisation": "authorization", "authorised": "authorized",
-    "organisation": "organization", "non commercial": "noncommercial", "whilst": "while", "wilful": "willful",
+    "organisation": "organization", "non commercial": "noncommercial", "whilst": "while", "wilful": "willful", "https": "http",
 }
 #: Names of licences as notices write them.
 NAMES = {
@@ -37,7 +40,24 @@ NAMES = {
 }
 NOTICES = ("Licensed under {}", "Released under {}", "This work is licensed under {}", "Distributed under {}",
            "This software is licensed under {}", "SPDX-License-Identifier: {}")
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|\d{4}|<year>)|\(c\)\s*\d{4}|©)[^\n]*$"
+#: Usual headings besides the one in the stored text.
+HEADINGS = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD License", "0BSD"),
+    "BSD-2-Clause": ("The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License",
+                     "The BSD License"),
+    "BSD-3-Clause": ("The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License",
+                     "Modified BSD License", "BSD License", "The BSD License"),
+    "ISC": ("The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "ISC"),
+    "MIT": ("The MIT License", "MIT License (MIT)", "The MIT License (MIT)", "MIT"),
+    "Zlib": ("The zlib License", "zlib/libpng License", "The zlib/libpng License", "The zlib/libpng License (Zlib)"),
+}
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: The Free Software Foundation's address in its licences, and those of other printings.
+_ADDRESS = r"51\s+Franklin\s+Street,\s+Fifth\s+Floor,\s+Boston,\s+MA\s+02110-1301,?\s+USA"
+ADDRESSES = ("51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+             "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>", "")
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|\d{4}|<year>|yyyy)|\(c\)\s*\d{4}|©"
+                   r"|all rights reserved[^\p{L}\n]*$)[^\n]*$")
 
 
 def canonical(text: Column) -> Column:
@@ -53,10 +73,23 @@ def _one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \n]+", " "))
 
 
+def _versions(name: str, text: str) -> set[str]:
+    """A stored text, whose first paragraph is its heading, in all forms in which it is usually copied."""
+    heading, body = text.strip().split("\n\n", 1)
+    terms, end, _ = body.partition(_END_OF_TERMS)
+    bodies = {body, terms, terms + end}
+    bodies |= {re.sub(_ADDRESS, address, b) for b in bodies for address in ADDRESSES}
+    if name in HEADINGS:
+        # Short licences are also copied with bullets instead of numbers.
+        bodies |= {re.sub(r"(?m)^\s*\d\.", "", b) for b in bodies}
+    return {f"{h}\n\n{b}" for h in (heading, "", *HEADINGS.get(name, ())) for b in bodies}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digests of all known texts and notices: license, digest, size (canonical length)."""
     folder = resources.files("dwellspark.llm") / "license_texts"
-    texts = [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in folder.iterdir()]
+    stored = [(re.sub(r"(\.[a-z]+)+$", "", f.name), f.read_text(encoding="utf-8")) for f in folder.iterdir()]
+    texts = [(name, version) for name, text in stored for version in _versions(name, text)]
     notices = [(i, form.format(name)) for i, names in NAMES.items() for name, form in product(names, NOTICES)]
     whole = _one_line(canonical(F.col("text")))
     return (
