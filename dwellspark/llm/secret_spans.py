@@ -2,7 +2,8 @@
 
 Candidates are found with column functions only. Each is hashed, and the hashes
 are counted over the corpus by distinct repository and distinct owner: a value
-that many owners hold is a published example, one that few hold looks live.
+that many owners hold, or that stands in very many repositories of a few, is a
+published example; any other looks live.
 Only hashes and counts are shuffled, first reduced per owner, so a value that
 stands in a third of all documents is never gathered.
 """
@@ -24,6 +25,8 @@ KINDS = (
 TOKEN = ("token", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9a-z_-]*[A-Z])(?=[0-9A-Z_-]*[a-z])[A-Za-z0-9_-]{20,}", 0, 20)
 #: A value that so many owners hold is an example.
 EXAMPLE_OWNERS = 4
+#: So is one in so many repositories, whoever owns them. An owner may use a live secret in several.
+EXAMPLE_REPOSITORIES = 50
 MASK = "[secret]"
 
 _SPAN = "struct<start:int,kind_order:int,end:int,kind:string,value:bigint>"
@@ -56,7 +59,7 @@ def candidate_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_matches(text, i, *kind) for i, kind in enumerate((*KINDS, TOKEN))]))
 
 
-def _judged(rows: DataFrame, example_owners: int) -> DataFrame:
+def _judged(rows: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
     """Live spans of each row: row, live. ``rows`` is stored and has row, owner, repository and spans."""
     found = rows.select("row", "owner", "repository", F.explode("spans").alias("span"))
     per_owner = (
@@ -64,7 +67,8 @@ def _judged(rows: DataFrame, example_owners: int) -> DataFrame:
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     )
     spread = per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    examples = materialize(spread.where(F.col("owners") >= example_owners).select(F.col("value").alias("example")))
+    published = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
+    examples = materialize(spread.where(published).select(F.col("value").alias("example")))
     live = found.join(examples, F.col("span.value") == F.col("example"), "left_anti")
     return live.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("live"))
 
@@ -78,13 +82,14 @@ def _listed(spans: Column) -> Column:
 
 
 def find_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Spans of secrets in every text, one row per row of ``docs``.
 
     Returns doc_id, base (spans of assignments, access keys and hexadecimal
     runs), spans (those and other tokens that look live) and n_live, the number
-    of spans whose value fewer than ``example_owners`` owners hold. Both lists
-    read ``kind:start:end`` in code points, joined by commas. A null text counts
+    of spans whose value fewer than ``example_owners`` owners hold in fewer than
+    ``example_repositories`` repositories. Both lists read ``kind:start:end`` in
+    code points, joined by commas. A null text counts
     as empty; rows without owner or repository count as one more of them. Other
     columns are ignored.
     """
@@ -95,7 +100,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text
     live = F.coalesce("live", F.array().cast(_NO_SPANS))
     base = F.filter("spans", lambda s: s["kind"] != TOKEN[0])
     added = F.filter(live, lambda s: s["kind"] == TOKEN[0])
-    return rows.join(_judged(rows, example_owners), "row", "left").select(
+    return rows.join(_judged(rows, example_owners, example_repositories), "row", "left").select(
         "doc_id", *[F.size(_kind(k[0])).cast("long").alias(f"n_{k[0]}") for k in KINDS], _listed(base).alias("base"),
         _listed(F.array_sort(F.concat(base, added))).alias("spans"), F.size(live).cast("long").alias("n_live"),
     )
@@ -119,7 +124,7 @@ def _masked(text: Column, spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Replace secrets that look live in the texts; published examples stay.
 
     Returns the columns and rows of ``docs``. Only texts that hold a candidate
@@ -131,7 +136,7 @@ def mask_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text
         F.col("doc")[repository].alias("repository"), "spans", "doc",
     ))
     text_of = F.col("doc")[text]
-    changed = some.join(_judged(some, example_owners), "row", "left").select(
+    changed = some.join(_judged(some, example_owners, example_repositories), "row", "left").select(
         F.col("doc").withField(text, F.when(F.col("live").isNull(), text_of).otherwise(_masked(text_of, F.col("live")))).alias("doc")
     )
     return found.where(F.size("spans") == 0).select("doc").unionByName(changed).select("doc.*")
