@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 # Possessive, so that a tag of any length is read without backtracking.
 _ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 
+# Ends a tag name: names may go on with hyphens and colons, as in <a-card>.
+_NAME_END = r"(?=[\s/>])"
+
 COMMENT = r"<!--.*?-->"
-SCRIPT_ELEMENT = r"<script\b" + _ATTRS + r">.*?</script\s*>"
-ANCHOR_TAG = r"<a\b" + _ATTRS + r">"
+SCRIPT_ELEMENT = r"<script" + _NAME_END + _ATTRS + r">.*?</script\s*>"
+ANCHOR_TAG = r"<a" + _NAME_END + _ATTRS + r">"
 
 # Comments and script elements, in document order.
 SCRIPT_TOKENS = "(?is)" + COMMENT + "|" + SCRIPT_ELEMENT
 # Comments, script elements and anchor start tags, in document order.
 LINK_TOKENS = "(?is)" + COMMENT + "|" + SCRIPT_ELEMENT + "|" + ANCHOR_TAG
 # The text between the start tag and the closing tag of one script element.
-SCRIPT_BODY = r"(?is)^<script\b" + _ATTRS + r">(.*)</script\s*>$"
+SCRIPT_BODY = r"(?is)^<script" + _NAME_END + _ATTRS + r">(.*)</script\s*>$"
 # One attribute of a start tag: name and optional raw value.
 ATTRIBUTE = r"""(?s)\s([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
 

@@ -54,11 +54,14 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point SparkContext checkpoints at the session's shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        base = work_dir(spark) + "/checkpoints"
-    spark.sparkContext.setCheckpointDir(base)
+    """The shared checkpoint folder; the first call of a session points SparkContext there.
+
+    Spark makes a folder of its own inside the one it is given, so the setting
+    is made once and never from what Spark reports.
+    """
+    base = checkpoint_dir(spark) or work_dir(spark) + "/checkpoints"
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(base)
     return base
 
 

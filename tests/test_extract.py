@@ -2,6 +2,9 @@
 
 import json
 
+from pyspark.sql import functions as F
+
+from dwellspark.functions.html import scripts
 from dwellspark.operators import extract as E
 from dwellspark.sources.tables import read_stored_pages
 
@@ -150,3 +153,10 @@ def test_html_scanned_once_and_no_python_in_plan(spark, data_dir):
     plan = E.extract_listings(pages)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_tag_names_end_where_the_name_ends(spark):
+    html = '<a-card href="/card"></a-card><A\nhref="/a">x</A><script-x>y</script-x><script>first</script><script/>'
+    pages = spark.createDataFrame([(1, "house", html)], "search_page_id bigint, category string, html string")
+    assert [r.href for r in E.extract_links(pages).collect()] == ["/a"]
+    assert pages.select(scripts(F.col("html")).alias("s")).first().s[0] == "first"
