@@ -130,13 +130,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables have vec_id and vector (array<double> of whole numbers); rows
     with a null in either take no part. Returns query_id, rank (from 1), vec_id
     and score. Ties go to the smaller vec_id; shorter vectors count as filled up
-    with zeros; repeated rows count each. Scores are exact while they stay below
+    with zeros. Repeated rows of ``vectors`` count each; of queries that share a
+    vec_id, the least vector is asked for. Scores are exact while they stay below
     2**53.
     """
     vectors = materialize(vectors.select("vec_id", "vector").where("vec_id is not null and vector is not null"))
     # Fresh columns, as the queries may come from the same table as the vectors.
     queries = materialize(queries.where("vec_id is not null and vector is not null")
-                          .select(F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector")))
+                          .groupBy(F.col("vec_id").alias("vec_id")).agg(F.min("vector").alias("vector")))
     sizes = vectors.agg(F.count("*").alias("n"), F.coalesce(F.max(F.size("vector")), F.lit(0)).alias("width")).first()
     width = max(sizes["width"], queries.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
     n_shards = -(-sizes["n"] // SHARD_ROWS) or 1

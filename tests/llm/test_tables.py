@@ -68,7 +68,8 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
         if query % 20 == 0:
             best = sorted((-sum(a * b for a, b in zip(q, v, strict=False)), i) for i, v in usable if i != query)[:10]
             wanted += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(best)]
-    found = nearest.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+    asked = vectors.where("vec_id % 20 = 0")
+    found = nearest.top_k(vectors, asked.unionByName(asked.where("vec_id < 100")))
     assert sorted(tuple(r) for r in found.collect()) == sorted(wanted)
     assert nearest.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
