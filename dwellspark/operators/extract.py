@@ -34,17 +34,19 @@ def barrier(df: DataFrame, keep: list[str], **computed) -> DataFrame:
 # ---------------------------------------------------------------- search pages
 
 
-def extract_links(search_pages: DataFrame) -> DataFrame:
+def extract_links(search_pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per anchor with an href on each search page, in page order.
 
     Columns: search_page_id, category, position (0-based among anchors that
-    carry an href), href. Duplicates are kept; relative links stay relative.
+    carry an href), href, then the page columns named in ``carry``. Duplicates
+    are kept; relative links stay relative.
     """
     return search_pages.select(
         "search_page_id",
         "category",
         F.posexplode(H.anchor_hrefs(F.col("html"))).alias("position", "href"),
-    ).select("search_page_id", "category", F.col("position").cast("int"), "href")
+        *carry,
+    ).select("search_page_id", "category", F.col("position").cast("int"), "href", *carry)
 
 
 def filter_listing_links(links: DataFrame, categories: DataFrame) -> DataFrame:
@@ -59,12 +61,12 @@ def filter_listing_links(links: DataFrame, categories: DataFrame) -> DataFrame:
     return (
         links.join(needles, "category", "inner")
         .where(F.col("href").contains(F.col("link_needle")))
-        .select("search_page_id", "category", "position", "href")
+        .select(*links.columns)
     )
 
 
-def kept_links(search_pages: DataFrame, categories: DataFrame) -> DataFrame:
-    return filter_listing_links(extract_links(search_pages), categories)
+def kept_links(search_pages: DataFrame, categories: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return filter_listing_links(extract_links(search_pages, carry), categories)
 
 
 # ---------------------------------------------------------------- detail pages
@@ -167,9 +169,62 @@ def page_rejects(pages: DataFrame, **options) -> DataFrame:
     )
 
 
+def recover_rejected_pages(pages: DataFrame, index: int = PAYLOAD_INDEX, prefix: str = P.PAYLOAD_PREFIX) -> DataFrame:
+    """Listing records of rejected pages whose payload is intact but not where or how it is expected.
+
+    Searches all scripts of pages with status 200 that yield no record. A script
+    holds a payload if its text without white space is ``prefix``, taken
+    literally, and a usable JSON payload, with or without a final semicolon; the
+    first such script counts. Returns page_id, reason (why the page was
+    rejected) and the twenty fields. Pages without such a script give no row.
+    The HTML is scanned once.
+    """
+    found = barrier(pages.where(F.col("status") == 200), ["page_id", "status"], scripts=H.scripts(F.col("html")))
+    found = found.withColumn("script", F.get("scripts", F.lit(index)))
+    parsed = barrier(found, ["page_id", "status", "scripts", "script"], parsed=P.parse(P.unwrap(F.col("script"), prefix)))
+    rejected = barrier(parsed, ["page_id", "scripts"], reason=_reason(F.col("parsed"))).where("reason is not null")
+    squeezed = F.transform("scripts", lambda s: F.translate(s, P.WHITE_SPACE, ""))
+    texts = F.transform(F.filter(squeezed, lambda s: s.startswith(prefix)),
+                        lambda s: F.regexp_replace(F.substring(s, F.lit(len(prefix) + 1), F.length(s)), r";\z", ""))
+    payloads = barrier(rejected, ["page_id", "reason"], texts=texts).where(F.size("texts") > 0)
+    usable = F.filter(F.transform("texts", P.parse), lambda v: P.outcome(v) == "ok")
+    recovered = barrier(payloads, ["page_id", "reason"], parsed=F.get(usable, F.lit(0))).where("parsed is not null")
+    return recovered.select("page_id", "reason", *P.listing_fields(F.col("parsed"), FIELDS))
+
+
 # ---------------------------------------------------------------- links to pages
 
 
+def complete_url(href: F.Column, page_url: F.Column) -> F.Column:
+    """A link that starts with exactly one slash, with the scheme and host of its page; others as they are."""
+    on_host = href.startswith("/") & ~href.startswith("//")
+    return F.when(on_host, F.concat(F.regexp_extract(page_url, r"^[^:/?#]+://[^/?#]*", 0), href)).otherwise(href)
+
+
+#: Statuses that say that a page is gone for good.
+GONE = (404, 410)
+
+
+def plan_gap_crawl(search_pages: DataFrame, categories: DataFrame, pages: DataFrame, **options) -> DataFrame:
+    """Listing URLs that search pages link to and that still need a good fetch.
+
+    Returns url, reason, last_fetched_at and links (how many links lead there).
+    The reason is ``new`` for a URL without a stored fetch, and ``retry`` if its
+    latest fetch yielded no record, unless that fetch found the page gone. Links
+    are counted and fetches reduced to the latest before both are joined, so a
+    promoted URL is one row. Each page table is scanned once.
+    """
+    links = kept_links(search_pages, categories, carry=("url",)).select(complete_url(F.col("href"), F.col("url")).alias("url"))
+    linked = links.groupBy("url").agg(F.count("*").alias("links"))
+    latest = analyze_pages(pages, **options).groupBy("url").agg(
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by(F.struct("status", "reason"), F.struct("fetched_at", "page_id")).alias("last"))
+    owed = F.when(F.col("last").isNull(), "new").when(
+        F.col("last.reason").isNotNull() & ~F.coalesce(F.col("last.status").isin(*GONE), F.lit(False)), "retry")
+    planned = linked.join(latest, "url", "left").withColumn("reason", owed)
+    return planned.where("reason is not null").select("url", "reason", "last_fetched_at", "links")
+
+
 def resolve_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Pair each kept link with every stored fetch whose url equals its href.
 

@@ -76,6 +76,17 @@ def page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.page_rejects(read_stored_pages(spark, tables_dir))
 
 
+def recover_rejected_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of rejected detail pages whose payload is intact but misplaced or unfinished."""
+    return E.recover_rejected_pages(read_stored_pages(spark, tables_dir))
+
+
+def plan_gap_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked listing URLs that the next crawl should fetch, new or again."""
+    return E.plan_gap_crawl(read_search_pages(spark, tables_dir), read_search_categories(spark, tables_dir),
+                            read_stored_pages(spark, tables_dir))
+
+
 def _category_pairs(spark: SparkSession, tables_dir: str, category: str | None = None) -> DataFrame:
     search = read_search_pages(spark, tables_dir)
     categories = read_search_categories(spark, tables_dir)
