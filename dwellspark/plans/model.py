@@ -23,6 +23,7 @@ from dwellspark.operators import model as M
 from dwellspark.plans.listings import cleaned_table
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import ensure_checkpoint_dir, new_run_dir, work_dir
+from dwellspark.sources.storage import write_table
 from dwellspark.sources.tables import read_listing_rows, table_path
 
 
@@ -150,6 +151,34 @@ def train_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preds
 
 
+# Settings that tuning compares.
+TUNING_GRID = [{"maxDepth": depth, "maxIter": rounds} for depth in (4, 8) for rounds in (100, 300)]
+
+
+def tune_model(spark: SparkSession, data: DataFrame, grid: list[dict], out_dir: str) -> DataFrame:
+    """Compare settings by cross-validation on the training rows, then fit and save the best.
+
+    ``data`` has the column ``split``; its test rows only measure the model that
+    was chosen. Writes the ranking, the model and its hold-out error to ``out_dir``.
+    """
+    train = data.where(F.col("split") == "train").drop("split")
+    errors = M.cross_validate(train, grid)
+    order = sorted(range(len(grid)), key=lambda i: (errors[i], grid[i]["maxDepth"], grid[i]["maxIter"]))
+    rows = [(grid[i]["maxDepth"], grid[i]["maxIter"], float(errors[i]), rank) for rank, i in enumerate(order, 1)]
+    ranking = spark.createDataFrame(rows, "depth int, rounds int, cv_mae double, rank int")
+    ranking.write.parquet(f"{out_dir}/ranking")
+    model = M.fit_price_model(train, grid[order[0]])
+    M.save_model(model, f"{out_dir}/model")
+    M.mean_absolute_error(M.predict(model, data.where(F.col("split") == "test"))).write.parquet(f"{out_dir}/test_mae")
+    return ranking
+
+
+def tune_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole tuning job: rank the settings by cross-validation, fit and save the best one."""
+    data = write_table(split_table(spark, tables_dir))
+    return tune_model(spark, data, TUNING_GRID, new_run_dir(spark, "tune_price_model"))
+
+
 def price_residuals_by_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean residual and absolute error of the model per postcode on test rows."""
     preds = _test_predictions(spark, tables_dir, ("listing_id", "price", "postcode"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from dwellspark.operators import clean as K
 from dwellspark.operators import features as FE
 from dwellspark.operators import model as M
+from dwellspark.plans import model as P
+from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.sources.tables import read_listing_rows
 
 
@@ -43,3 +45,45 @@ def test_pipeline_scores_unseen_categories_and_reloads(spark, data_dir, scratch)
     reloaded = M.load_model(scratch + "/m")
     again = {(r.listing_id, r.price): r.prediction for r in M.predict(reloaded, unseen).collect()}
     assert all(abs(again[(p.listing_id, p.price)] - p.prediction) < 1e-9 for p in preds)
+
+
+def test_rows_of_a_listing_share_a_fold(spark):
+    rows = spark.range(900).select((F.col("id") % 300).alias("listing_id"), F.col("id").alias("price"))
+    folds = FE.assign_folds(rows, 3)
+    assert folds.groupBy("listing_id").agg(F.count_distinct("fold").alias("n")).where("n > 1").isEmpty()
+    sizes = [r["count"] for r in folds.groupBy("fold").count().collect()]
+    assert len(sizes) == 3 and sum(sizes) == 900 and min(sizes) > 200
+
+
+def test_tuning_ranks_settings_without_the_test_rows(spark, data_dir, scratch):
+    table = FE.assign_split(K.fill_categoricals(K.clean_listing_rows(read_listing_rows(spark, f"{data_dir}/sf0.001"))))
+    grid = [{"maxDepth": depth, "maxIter": rounds} for depth in (1, 3) for rounds in (1, 3)]
+    ranked = [tuple(r) for r in P.tune_model(spark, table, grid, scratch + "/a").collect()]
+    assert [(r[0], r[1]) for r in sorted(ranked)] == [(1, 1), (1, 3), (3, 1), (3, 3)]
+    assert [r[3] for r in sorted(ranked, key=lambda r: (r[2], r[0], r[1]))] == [1, 2, 3, 4]
+    price = F.when(F.col("split") == "test", F.col("price") * 1000).otherwise(F.col("price"))
+    moved = P.tune_model(spark, table.withColumn("price", price), grid, scratch + "/b")
+    assert [tuple(r) for r in moved.collect()] == ranked
+    # The saved model is the best one, fitted on all training rows.
+    best = min(ranked, key=lambda r: r[3])
+    again = M.fit_price_model(table.where("split = 'train'").drop("split"), {"maxDepth": best[0], "maxIter": best[1]})
+    test = table.where("split = 'test'")
+    wanted = M.mean_absolute_error(M.predict(again, test)).first()
+    saved = M.mean_absolute_error(M.predict(M.load_model(scratch + "/a/model"), test)).first()
+    assert wanted == saved == spark.read.parquet(scratch + "/a/test_mae").first()
+
+
+def test_mean_absolute_error_by_hand(spark):
+    scored = spark.createDataFrame([(10.0, 12.0), (10.0, 5.0), (1.0, 1.0), (0.0, 3.0)], "price double, prediction double")
+    assert tuple(M.mean_absolute_error(scored).first()) == (4, 2.5)
+
+
+def test_features_are_all_columns_but_the_price(spark):
+    rows = spark.createDataFrame([(1.0, *range(19))], ["price", *(c for c in LISTING_COLUMNS if c != "price")])
+    found = FE.select_features(rows)
+    assert found.columns == ["label", *(c for c in LISTING_COLUMNS if c != "price")] and found.first().label == 1.0
+
+
+def test_missing_categories_become_unknown(spark):
+    filled = K.fill_categoricals(spark.createDataFrame([(None, None), ("A", 1)], "type string, price int"))
+    assert [tuple(r) for r in filled.collect()] == [("Unknown", None), ("A", 1)]
