@@ -31,12 +31,6 @@ def rows_not_in(batch: DataFrame, history: DataFrame, columns: list[str] = LISTI
     return distinct_batch.join(hist, null_safe_match(distinct_batch, hist, columns), "left_anti")
 
 
-def refresh(history: DataFrame, batch: DataFrame, columns: list[str] = LISTING_COLUMNS) -> DataFrame:
-    """History plus the batch rows it lacks: the distinct set of rows ever seen."""
-    hist = history.select(*columns).dropDuplicates(columns)
-    return hist.unionByName(rows_not_in(batch, hist, columns))
-
-
 def latest_listing_state(records: DataFrame) -> DataFrame:
     """Newest accepted record per listing id by (fetched_at, page_id)."""
     order = F.struct("fetched_at", "page_id")
@@ -96,13 +90,27 @@ def listing_price_history(records: DataFrame) -> DataFrame:
     )
 
 
+def priced_fetches(records: DataFrame) -> DataFrame:
+    """The priced fetches of every listing as one array: listing_id, fetches."""
+    rows = records.where(F.col("listing_id").isNotNull() & F.col("price").isNotNull())
+    return rows.groupBy("listing_id").agg(F.collect_list(F.struct("fetched_at", "page_id", "price")).alias("fetches"))
+
+
+def drops_between(fetches: Column) -> Column:
+    """Consecutive fetches, in the order of time, of which the later has a lower price.
+
+    An array of page_id and fetched_at of the later fetch, old_price and new_price.
+    """
+    ordered = F.array_sort(fetches)
+    n = F.size(fetches)
+    pairs = F.zip_with(F.slice(ordered, 1, n - 1), F.slice(ordered, 2, n), lambda a, b: F.struct(
+        b["page_id"].alias("page_id"), b["fetched_at"].alias("fetched_at"), a["price"].alias("old_price"), b["price"].alias("new_price")))
+    return F.filter(pairs, lambda p: p["new_price"] < p["old_price"])
+
+
 def price_drop_alerts(records: DataFrame) -> DataFrame:
     """Consecutive record pairs of a listing where the later price is lower."""
-    rows = records.where(F.col("listing_id").isNotNull() & F.col("price").isNotNull())
-    w = Window.partitionBy("listing_id").orderBy("fetched_at", "page_id")
-    paired = rows.select("listing_id", "page_id", "fetched_at", F.lag("price").over(w).alias("old_price"),
-                         F.col("price").alias("new_price"))
-    return paired.where(F.col("new_price") < F.col("old_price"))
+    return priced_fetches(records).select("listing_id", F.inline(drops_between(F.col("fetches"))))
 
 
 def delisted_listings(store: DataFrame, analyzed: DataFrame, days: int = 7) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dwellspark.operators import crawl as C
 from dwellspark.operators import extract as E
 from dwellspark.schema import LISTING_COLUMNS
-from dwellspark.session import new_run_dir
+from dwellspark.session import new_run_dir, work_dir
 from dwellspark.sources import listing_csv
 from dwellspark.sources.tables import (
     read_search_categories,
@@ -97,20 +97,21 @@ def _category_pairs(spark: SparkSession, tables_dir: str, category: str | None =
     return E.resolve_and_analyze(kept, read_stored_pages(spark, tables_dir))
 
 
-def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir: str) -> DataFrame:
-    """Whole ingest of one category, writing its outputs under ``out_dir``.
+def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir: str, csv_dir: str, run: str) -> DataFrame:
+    """Whole ingest of one category as the batch ``run``.
 
     The analysed link/page pairs are written once as a Parquet table, which
     cuts the lineage so that the listing CSV, the reject table, the reject
     report and the returned rows all read the same materialised pairs.
-    Outputs: ``pairs`` (Parquet), ``listings_<category>`` (headed CSV,
-    replaced), ``rejects_<category>`` (Parquet) and ``reject_counts_<category>``.
+    The records are appended to the headed CSV dataset ``listings_<category>``
+    in ``csv_dir``, where a repeated run replaces only its own batch. The tables
+    ``pairs_``, ``rejects_`` and ``reject_counts_<category>`` go to ``out_dir``.
     """
     pairs_path = f"{out_dir}/pairs_{category}"
     _category_pairs(spark, tables_dir, category).write.mode("overwrite").parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
     accepted = pairs.where(F.col("reason").isNull()).select("href", "page_id", *LISTING_COLUMNS)
-    listing_csv.write_csv(accepted.select(*LISTING_COLUMNS), f"{out_dir}/listings_{category}")
+    _append_run(accepted, f"{csv_dir}/listings_{category}", run)
     rejects = pairs.where(F.col("reason").isNotNull()).select("search_page_id", "position", "href",
                                                               "page_id", "status", "reason")
     rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects_{category}")
@@ -118,25 +119,30 @@ def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir
     return accepted
 
 
+def _append_run(records: DataFrame, path: str, run: str) -> None:
+    listing_csv.append_batches(records.select(*LISTING_COLUMNS, F.lit(run).alias("run")), path, by="run")
+
+
 def ingest_listings(spark: SparkSession, tables_dir: str, category: str = "apartment") -> DataFrame:
-    """Search pages to links to stored detail pages to raw records for one category."""
-    return ingest_category(spark, tables_dir, category, new_run_dir(spark, "ingest_listings"))
+    """Search pages to links to stored detail pages to raw records for one category, appended to its listing CSV."""
+    out_dir = new_run_dir(spark, "ingest_listings")
+    return ingest_category(spark, tables_dir, category, out_dir, f"{work_dir(spark)}/listing_csv", out_dir.rsplit("/", 1)[1])
 
 
 def combine_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both categories' raw records in one table, written as a block of the combined CSV."""
+    """Both categories' raw records in one table, appended to the combined listing CSV."""
     out_dir = new_run_dir(spark, "combine_listings")
-    return combine_into(spark, tables_dir, out_dir)
+    return combine_run(spark, tables_dir, out_dir, f"{work_dir(spark)}/listing_csv", out_dir.rsplit("/", 1)[1])
 
 
-def combine_into(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Ingest both categories into ``out_dir``; a repeated run replaces what an earlier one left there."""
+def combine_run(spark: SparkSession, tables_dir: str, out_dir: str, csv_dir: str, run: str) -> DataFrame:
+    """Ingest both categories as the batch ``run`` and append their union, too; a repeated run replaces its own."""
     parts = []
     for category in CATEGORIES:
-        rows = ingest_category(spark, tables_dir, category, out_dir)
+        rows = ingest_category(spark, tables_dir, category, out_dir, csv_dir, run)
         parts.append(rows.select(F.lit(category).alias("category"), *LISTING_COLUMNS))
     combined = parts[0].unionByName(parts[1], allowMissingColumns=True)
-    listing_csv.write_csv(combined.select(*LISTING_COLUMNS), f"{out_dir}/listings_combined")
+    _append_run(combined, f"{csv_dir}/listings_combined", run)
     return combined
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dwellspark.operators import clean as K
 from dwellspark.operators import features as FE
 from dwellspark.operators import model as M
-from dwellspark.plans.crawl import combine_into
+from dwellspark.plans.crawl import combine_run
 from dwellspark.plans.listings import typed_rows
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import ensure_checkpoint_dir, new_run_dir
@@ -17,8 +17,8 @@ from dwellspark.session import ensure_checkpoint_dir, new_run_dir
 def run_day(spark: SparkSession, tables_dir: str, out_dir: str, gbt_settings: dict | None = None) -> DataFrame:
     """Ingest, combine, clean, train, evaluate and save for the newest run day.
 
-    All outputs lie in one folder per run day, and every step replaces its own,
-    so a run repeated after a stop leaves what one complete run leaves. Returns
+    The listing CSVs in ``out_dir`` get a batch per run day. All other outputs lie
+    in one folder per run day. Every step replaces its own, so a run repeated after a stop leaves what one complete run leaves. Returns
     one row: run_day, raw_rows, cleaned_rows, test_rows, mae.
     """
     ensure_checkpoint_dir(spark)
@@ -30,7 +30,7 @@ def run_day(spark: SparkSession, tables_dir: str, out_dir: str, gbt_settings: di
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         return spark.read.schema(df.schema).parquet(f"{out}/{name}")
 
-    block = stored(combine_into(spark, tables_dir, out), "combined").withColumn("run_day", F.lit(day).cast("date"))
+    block = stored(combine_run(spark, tables_dir, out, out_dir, str(day)), "combined").withColumn("run_day", F.lit(day).cast("date"))
     cleaned = stored(K.clean(typed.select(*LISTING_COLUMNS, "run_day").unionByName(
         block.select(*LISTING_COLUMNS, "run_day"))), "cleaned")
     stored(K.null_counts(cleaned), "null_counts")

@@ -14,6 +14,7 @@ from dwellspark.plans.listings import cleaned_table, typed_rows
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import new_run_dir
 from dwellspark.sources import store
+from dwellspark.sources.files import mark, names
 from dwellspark.sources.storage import materialize
 from dwellspark.sources.tables import read_listing_store, read_stored_pages, table_path
 
@@ -106,7 +107,7 @@ def rebuild_history(spark: SparkSession, typed: DataFrame, out_dir: str) -> Data
     """
     history_path, progress_path = f"{out_dir}/history", f"{out_dir}/progress"
     days = {r[0] for r in typed.select("run_day").distinct().collect()}
-    done = _done_runs(spark, progress_path) if _exists(spark, progress_path) else set()
+    done = {dt.date.fromisoformat(name) for name in names(spark, progress_path)}
     pending = sorted(days - done)
     schema = T.StructType([*typed.select(*LISTING_COLUMNS).schema, T.StructField("first_run_day", T.DateType())])
     if pending:
@@ -118,31 +119,10 @@ def rebuild_history(spark: SparkSession, typed: DataFrame, out_dir: str) -> Data
             new = materialize(new.join(known, HI.null_safe_match(new, known, LISTING_COLUMNS), "left_anti"))
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("first_run_day").parquet(history_path)
         for day in pending:
-            _mark_done(spark, progress_path, day)
+            mark(spark, f"{progress_path}/{day.isoformat()}")
     return spark.read.schema(schema).parquet(history_path)
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _mark_done(spark: SparkSession, progress_path: str, day: dt.date) -> None:
-    """Record a completed run as an empty marker file named after its day."""
-    p, fs = _fs(spark, f"{progress_path}/{day.isoformat()}")
-    fs.create(p, True).close()
-
-
-def _done_runs(spark: SparkSession, progress_path: str) -> set[dt.date]:
-    p, fs = _fs(spark, progress_path)
-    return {dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(p)}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def rebuild_listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct listing history rebuilt by replaying every run day in order."""
     return rebuild_history(spark, typed_rows(spark, tables_dir), new_run_dir(spark, "rebuild_listing_history"))

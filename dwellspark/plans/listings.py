@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellspark.operators import clean as K
 from dwellspark.operators import reports as R
@@ -191,24 +192,16 @@ def write_listing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_listing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each run day's rows appended as its own batch, then the dataset read back.
+    """The listing CSV as daily appends leave it: one batch per run day, read back as a whole.
 
-    Batches go to ``run_day=<day>`` folders in run-day order; every part file
-    has its own header line, and earlier folders are never touched.
+    All days but the newest are backfilled at once; then the newest is appended.
     """
     path = f"{new_run_dir(spark, 'append_listing_csv')}/listings"
-    _append_by_day(typed_rows(spark, tables_dir), path)
-    back = listing_csv.read_csv(spark, path, TYPED_ROWS_SCHEMA)
-    return back.select(*TYPED_ROWS_SCHEMA.names)
-
-
-def _append_by_day(rows: DataFrame, path: str) -> None:
-    """Append every run day's batch with a partitioned write of one job.
-
-    ``partitionBy`` puts each batch in its own ``run_day=`` folder, so a batch
-    never rewrites the files of another.
-    """
-    rows.write.mode("append").partitionBy("run_day").options(**listing_csv._WRITE_OPTIONS).csv(path)
+    rows = typed_rows(spark, tables_dir)
+    newest = rows.agg(F.max("run_day")).first()[0]
+    for batch in (rows.where(F.col("run_day") < F.lit(newest)), rows.where(F.col("run_day") == F.lit(newest))):
+        listing_csv.append_batches(batch, path, by="run_day")
+    return listing_csv.read_batches(spark, path, TYPED_ROWS_SCHEMA)
 
 
 def export_cleaned_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from dwellspark.operators import model as M
 from dwellspark.plans.listings import cleaned_table
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import ensure_checkpoint_dir, new_run_dir, work_dir
+from dwellspark.sources.files import exists
 from dwellspark.sources.storage import write_table
 from dwellspark.sources.tables import read_listing_rows, table_path
 
@@ -36,12 +37,6 @@ def _fs_info(spark: SparkSession, path: str) -> tuple[int, int]:
     return int(summary.getLength()), int(status.getModificationTime())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def model_key(spark: SparkSession, tables_dir: str, settings: dict) -> str:
     source = table_path(tables_dir, "listing_rows")
     size, mtime = _fs_info(spark, source)
@@ -65,10 +60,10 @@ def trained_model(spark: SparkSession, tables_dir: str, gbt_settings: dict | Non
     settings = dict(M.GBT_SETTINGS, **(gbt_settings or {}))
     base = f"{work_dir(spark)}/price_model/{model_key(spark, tables_dir, settings)}"
     data_path, model_path = f"{base}/split_table", f"{base}/model"
-    if not _exists(spark, f"{data_path}/_SUCCESS"):
+    if not exists(spark, f"{data_path}/_SUCCESS"):
         split_table(spark, tables_dir).write.mode("overwrite").parquet(data_path)
     data = spark.read.parquet(data_path)
-    if refit or not _exists(spark, f"{model_path}/metadata"):
+    if refit or not exists(spark, f"{model_path}/metadata"):
         ensure_checkpoint_dir(spark)
         model = M.fit_price_model(data.where(F.col("split") == "train"), settings)
         test = data.where(F.col("split") == "test")

@@ -5,8 +5,8 @@ writes through ``foreachBatch``. Each micro-batch writes only to folders
 named by its batch id, in overwrite mode, and the query checkpoint records
 which batches completed; a batch replayed after a stop therefore rewrites
 exactly its own output, so a restart neither loses nor repeats rows.
-Tables that are upserted (latest state, first sightings, alerts) are kept as
-versions named by batch id; the newest version is the table.
+Tables that are upserted (latest state, first sightings, alerts) are kept in
+buckets by listing, of which a batch rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -21,37 +21,12 @@ from dwellspark.operators import clean as K
 from dwellspark.operators import extract as E
 from dwellspark.operators import history as HI
 from dwellspark.schema import DETAIL_PAGES_SCHEMA, LISTING_COLUMNS, LISTING_ROWS_SCHEMA
+from dwellspark.sources.files import exists
+from dwellspark.streaming.keyed_table import KeyedTable
 
 ACCEPTED_COLUMNS = ["page_id", "fetched_at", *LISTING_COLUMNS]
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of a versioned table, optionally older than ``before``."""
-    versions = [v for v in _versions(spark, table_dir) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
-
-
 def _batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/batch={batch_id}"
 
@@ -83,8 +58,7 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def _batch_parts(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    p, fs = _fs(spark, table_dir)
-    if not fs.exists(p):
+    if not exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table_dir).drop("batch")
 
@@ -118,12 +92,15 @@ def stream_extract_listings(spark: SparkSession, source: str, out_dir: str,
 # ---------------------------------------------------------------- upserted state
 
 
-def _upsert_versions(spark: SparkSession, table_dir: str, key: str, batch_id: int, updates: DataFrame) -> None:
-    """Write version ``batch_id``: the previous version with ``updates`` replacing its keys."""
-    previous = latest_version(spark, table_dir, before=batch_id)
-    merged = updates if previous is None else previous.join(
-        updates.select(key), key, "left_anti").unionByName(updates)
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+def _maintain(spark: SparkSession, changes: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert the rows that a streaming aggregation per listing emits; returns the table.
+
+    The aggregate's state is all that is kept per listing, so no batch reads
+    what earlier ones have read.
+    """
+    table = KeyedTable(spark, f"{out_dir}/state", "listing_id", changes.schema)
+    _run(changes, table.upsert, f"{out_dir}/_checkpoint", output_mode="update")
+    return table.read()
 
 
 def stream_latest_listing_state(spark: SparkSession, source: str, out_dir: str,
@@ -135,67 +112,28 @@ def stream_latest_listing_state(spark: SparkSession, source: str, out_dir: str,
     the changed listings, which replace their rows in the table. A late row
     with an older fetched_at never wins the aggregate.
     """
-    state_dir = f"{out_dir}/state"
     records = E.accepted_records(read_page_stream(spark, source, max_files_per_trigger))
-    latest = HI.latest_listing_state(records)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert_versions(spark, state_dir, "listing_id", batch_id, batch)
-
-    _run(latest, handle, f"{out_dir}/_checkpoint", output_mode="update")
-    table = latest_version(spark, state_dir)
-    return table if table is not None else spark.createDataFrame([], latest.schema)
+    return _maintain(spark, HI.latest_listing_state(records), out_dir)
 
 
 def stream_first_seen_listings(spark: SparkSession, source: str, out_dir: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per listing with its earliest accepted fetch, corrected by late rows."""
-    state_dir = f"{out_dir}/state"
     records = E.accepted_records(read_page_stream(spark, source, max_files_per_trigger))
-    first = HI.first_seen_listings(records)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _upsert_versions(spark, state_dir, "listing_id", batch_id, batch)
-
-    _run(first, handle, f"{out_dir}/_checkpoint", output_mode="update")
-    table = latest_version(spark, state_dir)
-    return table if table is not None else spark.createDataFrame([], first.schema)
+    return _maintain(spark, HI.first_seen_listings(records), out_dir)
 
 
 def stream_price_drop_alerts(spark: SparkSession, source: str, out_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for consecutive fetches of a listing where the price went down.
 
-    Accepted records are appended per batch; the alerts of every listing
-    touched by a batch are recomputed from all its records, so a late row is
+    The state of a listing is its priced fetches. A batch emits those of the
+    listings it touches, whose alerts are then derived anew, so a late row is
     placed by fetched_at and may add or withdraw an alert.
     """
-    records_dir, alerts_dir = f"{out_dir}/records", f"{out_dir}/alerts"
-    record_schema = "listing_id bigint, page_id bigint, fetched_at timestamp, price double"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = E.accepted_records(batch).where(F.col("listing_id").isNotNull()).select(
-            "listing_id", "page_id", "fetched_at", "price")
-        records.write.mode("overwrite").parquet(_batch_path(records_dir, batch_id))
-        everything = _records_upto(spark, records_dir, batch_id, record_schema)
-        touched = records.select("listing_id").distinct()
-        recomputed = HI.price_drop_alerts(everything.join(touched, "listing_id", "left_semi"))
-        previous = latest_version(spark, alerts_dir, before=batch_id)
-        kept = None if previous is None else previous.join(touched, "listing_id", "left_anti")
-        result = recomputed if kept is None else kept.unionByName(recomputed)
-        result.write.mode("overwrite").parquet(f"{alerts_dir}/v={batch_id}")
-
-    _run(read_page_stream(spark, source, max_files_per_trigger), handle, f"{out_dir}/_checkpoint")
-    table = latest_version(spark, alerts_dir)
-    if table is None:
-        return spark.createDataFrame(
-            [], "listing_id bigint, page_id bigint, fetched_at timestamp, old_price double, new_price double")
-    return table
-
-
-def _records_upto(spark: SparkSession, records_dir: str, batch_id: int, schema: str) -> DataFrame:
-    rows = spark.read.schema(schema + ", batch int").parquet(records_dir)
-    return rows.where(F.col("batch") <= batch_id).drop("batch")
+    records = E.accepted_records(read_page_stream(spark, source, max_files_per_trigger))
+    alerts = _maintain(spark, HI.priced_fetches(records), out_dir)
+    return alerts.select("listing_id", F.inline(HI.drops_between(F.col("fetches"))))
 
 
 # ---------------------------------------------------------------- windowed counts
@@ -244,8 +182,7 @@ def stream_clean_listings(spark: SparkSession, source: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = K.read_listing_csv(batch)
         candidates = K.filter_postcodes(K.require_fields(K.dedupe_listings(typed)))
-        p, fs = _fs(spark, rows_dir)
-        if fs.exists(p):
+        if exists(spark, rows_dir):
             with_batch = T.StructType(typed_schema.fields + [T.StructField("batch", T.IntegerType())])
             stored = spark.read.schema(with_batch).parquet(rows_dir).where(F.col("batch") < batch_id)
             candidates = HI.rows_not_in(candidates, stored)

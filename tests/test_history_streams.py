@@ -1,6 +1,9 @@
 """History operators, CSV round trips and streaming restarts against direct computations."""
 
 import datetime as dt
+import glob
+import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from dwellspark.schema import DETAIL_PAGES_SCHEMA, LISTING_COLUMNS, TYPED_ROWS_S
 from dwellspark.sources import listing_csv
 from dwellspark.sources.tables import read_stored_pages
 from dwellspark.streaming import jobs as S
+from dwellspark.streaming.keyed_table import KeyedTable
 
 
 def _records(spark, rows):
@@ -125,3 +129,81 @@ def test_stream_extraction_restart_equals_batch(spark, data_dir, scratch):
     latest = S.stream_latest_listing_state(spark, flat, scratch + "/state", max_files_per_trigger=1)
     batch_latest = HI.latest_listing_state(E.accepted_records(pages))
     assert sorted(map(tuple, latest.collect()), key=repr) == sorted(map(tuple, batch_latest.collect()), key=repr)
+
+
+def test_appended_batches_can_be_replayed(spark, scratch):
+    days = [dt.date(2026, 9, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(days[0], "a", 1), (days[0], "a", 1), (days[0], None, 2), (days[1], 'b "x"\n', 3)], "day date, name string, n int")
+    path = scratch + "/csv"
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/day=*/*.csv")}
+
+    assert listing_csv.append_batches(rows.where("day = '2026-09-01'"), path, by="day") == ["2026-09-01"]
+    first = files()
+    listing_csv.append_batches(rows.where("day = '2026-09-02'"), path, by="day")
+    second = files()
+    listing_csv.append_batches(rows.where("day = '2026-09-02'"), path, by="day")
+    # A replay leaves the files of the other batch alone and adds no row.
+    assert first.items() <= second.items() and first.items() <= files().items()
+    assert all(open(f).readline() == "name,n\n" for f in files())
+    back = listing_csv.read_batches(spark, path, rows.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    # A batch that was cut off isn't in the log, so it isn't read.
+    os.makedirs(f"{path}/day=2026-09-03")
+    with open(f"{path}/day=2026-09-03/part-0.csv", "w") as part:
+        part.write("name,n\nhalf,9\n")
+    assert listing_csv.read_batches(spark, path, rows.schema).count() == 4
+    assert listing_csv.read_batches(spark, scratch + "/none", rows.schema).count() == 0
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    table = KeyedTable(spark, scratch + "/t", "k", rows.schema, buckets=8)
+    assert table.read().count() == 0
+    assert table.upsert(rows, 0) == list(range(8))
+    one = spark.createDataFrame([(7, "new"), (2000, "new")], rows.schema)
+    (bucket,) = table.upsert(one.where("k = 7"), 1)
+    assert len(glob.glob(f"{scratch}/t/v=1/bucket=*")) == 1
+    # The version that was replaced is gone, the others stand.
+    assert sorted(glob.glob(f"{scratch}/t/v=0/bucket=*")) == [f"{scratch}/t/v=0/bucket={b}" for b in range(8) if b != bucket]
+    for _ in range(2):
+        KeyedTable(spark, scratch + "/t", "k", rows.schema, buckets=8).upsert(one.where("k = 2000"), 2)
+    assert table.read().count() == 1001
+    assert {r.k for r in table.read().where("v = 'new'").collect()} == {7, 2000}
+
+
+def _page_stream(spark, path, batches):
+    """Write made-up detail pages, one file per batch in the given order: (listing_id, day, price) or None for a failed fetch."""
+    number = 0
+    for at, batch in enumerate(batches):
+        rows = []
+        for fetch in batch:
+            number += 1
+            if fetch is None:
+                rows.append((number, "u", 500, None, dt.datetime(2026, 9, 1)))
+                continue
+            listing, day, price = fetch
+            payload = json.dumps({"id": listing, "price": {"mainValue": price}, "property": {"location": {"postalCode": str(number)}}})
+            html = "<script></script>" * 11 + f"<script>window.classified = {payload};</script>"
+            rows.append((number, "u", 200, html, dt.datetime(2026, 9, day)))
+        spark.createDataFrame(rows, DETAIL_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+        for file in glob.glob(f"{path}/*.parquet"):
+            if os.stat(file).st_mtime > 10_000:
+                os.utime(file, (at, at))
+
+
+def test_late_rows_change_alerts_and_first_sightings(spark, scratch):
+    path = scratch + "/pages"
+    batches = [[(1, 1, 100), (1, 5, 80), (2, 3, 50), None], [(1, 3, 70), (2, 9, 40)], [(2, 1, 45), (3, 2, 0), (1, 5, 60)]]
+    _page_stream(spark, path, batches)
+    found = S.stream_price_drop_alerts(spark, path, scratch + "/alerts", max_files_per_trigger=1).collect()
+    # The drop of listing 1 from 100 to 80 is withdrawn for one to 70; two fetches at once follow by page.
+    assert sorted((r.listing_id, r.old_price, r.new_price) for r in found) == [(1, 80.0, 60.0), (1, 100.0, 70.0), (2, 50.0, 40.0)]
+    batch = HI.price_drop_alerts(E.accepted_records(spark.read.schema(DETAIL_PAGES_SCHEMA).parquet(path)))
+    assert sorted(map(tuple, found)) == sorted(map(tuple, batch.collect()))
+    first = S.stream_first_seen_listings(spark, path, scratch + "/first", max_files_per_trigger=1).collect()
+    assert {r.listing_id: (r.first_fetched_at.day, r.page_id, r.price) for r in first} == {1: (1, 1, 100.0), 2: (1, 7, 45.0), 3: (2, 8, None)}
+    # A restart finds nothing new and changes nothing.
+    again = S.stream_first_seen_listings(spark, path, scratch + "/first", max_files_per_trigger=1).collect()
+    assert sorted(again) == sorted(first)

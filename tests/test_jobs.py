@@ -17,6 +17,7 @@ from dwellspark.plans import daily
 from dwellspark.plans import history as H
 from dwellspark.plans import model as MJ
 from dwellspark.schema import LISTING_COLUMNS, TYPED_ROWS_SCHEMA
+from dwellspark.sources.files import make_folder
 
 
 def typed_rows(spark, rows):
@@ -94,7 +95,7 @@ def test_history_resumes_after_a_stop_at_any_point(spark, scratch):
     whole = sorted((tuple(r) for r in H.rebuild_history(spark, typed, f"{scratch}/a").collect()), key=str)
     assert sorted(str(r[-1]) for r in whole) == [str(d) for d in days]
     # A first attempt that stopped while it was writing left a folder without data files.
-    H._fs(spark, f"{scratch}/b/history/first_run_day=2026-09-01")[1].mkdirs(H._fs(spark, f"{scratch}/b/history/first_run_day=2026-09-01")[0])
+    make_folder(spark, f"{scratch}/b/history/first_run_day=2026-09-01")
     assert H.rebuild_history(spark, typed.where("run_day < '2026-09-02'"), f"{scratch}/b").count() == 1
     again = H.rebuild_history(spark, typed, f"{scratch}/b").collect()
     assert sorted((tuple(r) for r in again), key=str) == whole
