@@ -2,8 +2,9 @@
 
 Candidates are found with column functions only. Each is hashed, and the hashes
 are counted over the corpus by distinct repository and distinct owner: a value
-that many owners hold, or that stands in very many repositories of a few, is a
-published example; any other looks live.
+that many owners hold, or that a few hold in very many repositories, is a
+published example; any other looks live. What only one owner holds always looks
+live, however often it was pasted.
 Only hashes and counts are shuffled, first reduced per owner, so a value that
 stands in a third of all documents is never gathered.
 """
@@ -25,7 +26,7 @@ KINDS = (
 TOKEN = ("token", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9a-z_-]*[A-Z])(?=[0-9A-Z_-]*[a-z])[A-Za-z0-9_-]{20,}", 0, 20)
 #: A value that so many owners hold is an example.
 EXAMPLE_OWNERS = 4
-#: So is one in so many repositories, whoever owns them. An owner may use a live secret in several.
+#: So is one that several owners hold in so many repositories.
 EXAMPLE_REPOSITORIES = 50
 MASK = "[secret]"
 
@@ -67,7 +68,8 @@ def _judged(rows: DataFrame, example_owners: int, example_repositories: int) ->
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     )
     spread = per_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    published = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
+    widely = (F.col("owners") > 1) & (F.col("repositories") >= example_repositories)
+    published = (F.col("owners") >= example_owners) | widely
     examples = materialize(spread.where(published).select(F.col("value").alias("example")))
     live = found.join(examples, F.col("span.value") == F.col("example"), "left_anti")
     return live.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("live"))
@@ -87,8 +89,8 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, text: str = "text
 
     Returns doc_id, base (spans of assignments, access keys and hexadecimal
     runs), spans (those and other tokens that look live) and n_live, the number
-    of spans whose value fewer than ``example_owners`` owners hold in fewer than
-    ``example_repositories`` repositories. Both lists read ``kind:start:end`` in
+    of spans whose value a single owner holds, or fewer than ``example_owners``
+    in fewer than ``example_repositories`` repositories. Both lists read ``kind:start:end`` in
     code points, joined by commas. A null text counts
     as empty; rows without owner or repository count as one more of them. Other
     columns are ignored.
