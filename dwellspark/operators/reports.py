@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dwellspark.functions import text as X
 from dwellspark.operators.clean import has_ascii_letter
 from dwellspark.schema import FIELDS, LISTING_COLUMNS
+from dwellspark.sources.storage import write_table
 
 TOP_K_SALTS = 64
 
@@ -22,43 +23,46 @@ TOP_K_SALTS = 64
 # ----------------------------------------------------------- building blocks
 
 
+def value_range(value: Column) -> Column:
+    """Number of the narrow range that a value lies in, ascending with the value.
+
+    A range spans about a thousandth of its values, so their number depends on
+    the digits of the data and not on how many rows there are.
+    """
+    size = F.least(F.abs(value), F.lit(1.7e308))
+    octave = F.floor(F.log2(size))
+    step = octave * 1024 + F.floor(size / F.pow(F.lit(2.0), octave) * 1024) + 1_200_000
+    return F.when(value == 0, F.lit(0).cast("bigint")).otherwise((F.sign(value) * step).cast("bigint"))
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, ps: list[float]) -> DataFrame:
     """Exact p-quantiles by linear interpolation at 0-based position ``p * (n - 1)``.
 
-    Rows are first reduced to counts per (group, distinct value), so a huge
-    group costs one row per distinct value; a running sum over those counts
-    locates the two order statistics around each position.
+    Rows are reduced to counts per distinct value, and those to counts per narrow
+    range of values. Running sums over the ranges tell which of them hold the
+    order statistics around each position, and only the values of these ranges
+    are ranked. So no task sorts the values of a whole group.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*[F.col(g) for g in groups]).orderBy(value)
-    ranked = counts.select(
-        *groups, value, "__c",
-        (F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("__hi"),
-        F.sum("__c").over(Window.partitionBy(*[F.col(g) for g in groups])).alias("__n"),
-    ).withColumn("__lo", F.col("__hi") - F.col("__c"))
+    counts = write_table(
+        df.where(F.col(value).isNotNull()).groupBy(F.struct(*groups).alias("of"), F.col(value).cast("double").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n")).withColumn("range", value_range(F.col("value"))))
+    ranges = counts.groupBy("of", "range").agg(F.sum("n").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("of").orderBy("range"))
+    position = F.col("p") * (F.col("total") - 1)
+    places = F.explode(F.array_distinct(F.array(F.floor(position), F.ceil(position)))).alias("place")
     targets = F.explode(F.array(*[F.lit(float(p)) for p in ps])).alias("p")
-    positioned = ranked.select("*", targets).withColumn("__pos", F.col("p") * (F.col("__n") - 1))
-    lo_rank = F.floor("__pos")
-    hi_rank = F.ceil("__pos")
-    picked = positioned.select(
-        *groups, "p", "__pos", "__n",
-        F.when(_covers(lo_rank), F.col(value)).alias("__vlo"),
-        F.when(_covers(hi_rank), F.col(value)).alias("__vhi"),
-    ).where(F.col("__vlo").isNotNull() | F.col("__vhi").isNotNull())
-    agg = picked.groupBy(*groups, "p").agg(
-        F.max("__vlo").alias("__vlo"), F.max("__vhi").alias("__vhi"),
-        F.first("__pos").alias("__pos"), F.first("__n").alias("__n"),
+    wanted = (
+        ranges.select("of", "range", "n", (upto - F.col("n")).alias("before"), F.sum("n").over(Window.partitionBy("of")).alias("total"))
+        .select("*", targets).select("*", places).where((F.col("before") <= F.col("place")) & (F.col("place") < F.col("before") + F.col("n")))
+        .select("of", "range", "before", "total", "p", "place")
     )
-    frac = F.col("__pos") - F.floor("__pos")
-    return agg.select(
-        *groups, "p", (F.col("__vlo") + frac * (F.col("__vhi") - F.col("__vlo"))).alias(value),
-        F.col("__n").cast("bigint").alias("n"),
-    )
-
-
-def _covers(rank: Column) -> Column:
-    """True on the distinct value whose 0-based ranks [__lo, __hi) hold ``rank``."""
-    return (F.col("__lo") <= rank) & (rank < F.col("__hi"))
+    held = wanted.select("of", "range", "before").distinct()
+    last = F.sum("n").over(Window.partitionBy("of", "range").orderBy("value")) + F.col("before")
+    ranked = counts.join(held, ["of", "range"]).select("of", "range", "value", (last - F.col("n")).alias("first"), last.alias("end"))
+    found = wanted.join(ranked, ["of", "range"]).where((F.col("first") <= F.col("place")) & (F.col("place") < F.col("end")))
+    both = found.groupBy("of", "p", "total").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    part = position - F.floor(position)
+    return both.select("of.*", "p", (F.col("low") + part * (F.col("high") - F.col("low"))).alias(value), F.col("total").alias("n"))
 
 
 def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: int,
@@ -181,6 +185,7 @@ def sample_listings(cleaned: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 def price_outliers(cleaned: DataFrame) -> DataFrame:
     """Rows priced outside the interquartile fences of their type."""
+    cleaned = write_table(cleaned.select("type", "listing_id", "price"))
     q = exact_quantiles(cleaned, ["type"], "price", [0.25, 0.75])
     fences = q.groupBy("type").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("price"))).alias("q1"),

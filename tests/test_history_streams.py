@@ -4,7 +4,9 @@ import datetime as dt
 import glob
 import json
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from dwellspark.operators import extract as E
@@ -72,13 +74,33 @@ def test_top_k_and_sample_do_not_depend_on_partitioning(spark):
 
 
 def test_exact_quantiles_match_interpolation(spark):
-    values = [1.0, 2.0, 2.0, 5.0, 9.0, 10.0]
-    df = spark.createDataFrame([("a", v) for v in values], "type string, price double")
-    got = {r.p: r.price for r in R.exact_quantiles(df, ["type"], "price", [0.25, 0.5, 0.75]).collect()}
-    for p, q in got.items():
+    pick = random.Random(2)
+    groups = {"a": [1.0, 2.0, 2.0, 5.0, 9.0, 10.0], None: [7.0], "b": [-3.0, -2.5, -0.001, 0.0, 0.0, 1e-9, 4.0, float("inf")],
+              "c": [round(pick.lognormvariate(12, 1), 2) for _ in range(3000)] + [250_000.0] * 2000}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]], "type string, price double")
+    got = {(r.type, r.p): (r.price, r.n) for r in R.exact_quantiles(df, ["type"], "price", [0.25, 0.5, 0.75]).collect()}
+    assert len(got) == 12
+    for (g, p), (q, n) in got.items():
+        values = sorted(groups[g])
         pos = p * (len(values) - 1)
-        lo, hi = int(pos), min(int(pos) + 1, len(values) - 1)
-        assert abs(q - (values[lo] + (pos - lo) * (values[hi] - values[lo]))) < 1e-9
+        lo, hi = values[int(pos)], values[min(int(pos) + 1, len(values) - 1)]
+        assert n == len(values) and q == pytest.approx(lo + (pos - int(pos)) * (hi - lo) if pos % 1 else lo)
+
+
+def test_ranges_ascend_with_their_values(spark):
+    values = sorted({s * m * 2.0**e for s in (-1, 1) for e in (-1000, -3, 0, 17, 1000) for m in (1 - 2**-53, 1, 1.0004, 1.5)} | {0.0})
+    found = spark.createDataFrame([(v,) for v in values], "v double").select("v", R.value_range(F.col("v")).alias("r")).collect()
+    assert [r.r for r in sorted(found)] == sorted(r.r for r in found)
+
+
+def test_outliers_lie_outside_the_fences(spark):
+    rows = [("H", i, float(p)) for i, p in enumerate([10, 11, 12, 13, 14, 17.5, 17.6, 7])] + [(None, 9, 5.0), (None, 9, 5.0), (None, 8, 6.0)]
+    found = R.price_outliers(spark.createDataFrame(rows, "type string, listing_id long, price double"))
+    # Quartiles of the houses are 10.75 and 14.875, so the fences are 4.5625 and 21.0625; the others' are all 5 to 5.5.
+    assert found.count() == 0
+    far = spark.createDataFrame([*rows, ("H", 20, 40.0), ("H", 20, 40.0)], "type string, listing_id long, price double")
+    found = [tuple(r) for r in R.price_outliers(far).collect()]
+    assert found == [("H", 20, 40.0, 11.25, pytest.approx(17.575))] * 2
 
 
 def test_merge_prefers_batch_then_newest_then_price(spark):
