@@ -162,6 +162,26 @@ def store_vs_crawl_mismatch(store: DataFrame, latest_state: DataFrame) -> DataFr
     )
 
 
+def consolidate(sources: dict[str, DataFrame]) -> DataFrame:
+    """One row per listing id with the newest value that any source has for each field.
+
+    ``sources`` maps the name of a table to its listing rows with the time at
+    which they held, ``at``; at equal times the table named first wins, then the
+    greatest value. Null, NaN and empty text are no value, so a newer gap hides
+    nothing. Adds sources, the names of the tables that hold the listing.
+    """
+    def usable(c: str, kind: str) -> Column:
+        return F.col(c).isNotNull() & (F.col(c) != "" if kind == "string" else ~F.isnan(c) if kind == "double" else F.lit(True))
+
+    ranked = [rows.select(*LISTING_COLUMNS, F.col("at").cast("timestamp").alias("at"), F.lit(name).alias("source"), F.lit(-i).alias("place"))
+              for i, (name, rows) in enumerate(sources.items())]
+    rows = reduce(DataFrame.unionByName, ranked).where("listing_id is not null")
+    kinds = dict(rows.dtypes)
+    newest = [F.max(F.when(usable(c, kinds[c]), F.struct("at", "place", F.col(c).alias("value")))).alias(c) for c in RECORD_FIELDS]
+    merged = rows.groupBy("listing_id").agg(*newest, F.array_sort(F.collect_set("source")).alias("sources"))
+    return merged.select("listing_id", *[F.col(f"{c}.value").alias(c) for c in RECORD_FIELDS], "sources")
+
+
 def merge_listings(store: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per listing id: the batch row when the batch has the id, else the newest store row.
 
@@ -199,11 +219,11 @@ def relisted_property_groups(cleaned: DataFrame, max_area_gap: float = 1.0) -> D
     linked to the segment's smallest, and the groups are the connected
     components of those links. No pair of rows is ever formed.
     """
-    rows = cleaned.where(
+    rows = materialize(cleaned.where(
         F.col("listing_id").isNotNull() & F.col("postcode").isNotNull() & F.col("type").isNotNull()
         & F.col("bedrooms").isNotNull() & F.col("area").isNotNull()
     ).select("listing_id", "postcode", "type", "bedrooms", "area",
-             F.floor(F.col("area") / max_area_gap).alias("bucket")).distinct()
+             F.floor(F.col("area") / max_area_gap).alias("bucket")).distinct())
     block = ["postcode", "type", "bedrooms"]
     buckets = rows.groupBy(*block, "bucket").agg(F.min("area").alias("lo"), F.max("area").alias("hi"))
     w = Window.partitionBy(*block).orderBy("bucket")

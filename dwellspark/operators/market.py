@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellspark.operators.reports import value_range
 from dwellspark.sources.storage import write_table
 
 PLACE = ["postcode", "type"]
@@ -174,3 +175,102 @@ SELECT nullif(type, '?') AS type, days, at_risk, ended,
     (SELECT product(1 - s.ended / s.at_risk) FROM steps s WHERE s.type = steps.type AND s.days <= steps.days) AS listed_share
 FROM steps WHERE ended > 0
 """
+
+
+def asking_price_index(records: DataFrame) -> DataFrame:
+    """Weekly index of asking prices per type, from how the prices of the same listings move.
+
+    ``records`` are accepted fetches. A listing is on offer from the week of its
+    first priced fetch to that of its last, at the price of its latest fetch so
+    far. Returns type, week (its Monday), listings (on offer then and the week
+    before), change (the geometric mean of their price over that of the week
+    before) and index (100 times all changes so far). Listings of a single week
+    affect nothing, and neither does the mix of homes on offer.
+    """
+    rows = records.where("listing_id is not null and price > 0")
+    week = F.to_date(F.date_trunc("week", "fetched_at"))
+    latest = F.struct("fetched_at", "page_id")
+    weekly = rows.groupBy("listing_id", week.alias("week")).agg(F.log(F.max_by("price", latest)).alias("log"))
+    kinds = records.where("listing_id is not null").groupBy("listing_id").agg(F.max_by("type", latest).alias("type"))
+    # A price holds until the next week with a fetch, so the logarithm moves in that week alone.
+    before = Window.partitionBy("listing_id").orderBy("week")
+    moves = write_table(weekly.withColumn("log_before", F.lag("log").over(before)).join(kinds, "listing_id"))
+    changed = moves.where("log_before is not null").groupBy("type", "week").agg(F.sum(F.col("log") - F.col("log_before")).alias("moved"))
+    spans = moves.groupBy("listing_id", "type").agg(F.min("week").alias("first"), F.max("week").alias("last")).where("first < last")
+    # Listings on offer in a week and the one before, from where they begin and end.
+    steps = spans.select("type", F.inline(F.array(F.struct(F.date_add("first", 7).alias("week"), F.lit(1).alias("step")),
+                                                  F.struct(F.date_add("last", 7).alias("week"), F.lit(-1).alias("step")))))
+    steps = write_table(steps.groupBy("type", "week").agg(F.sum("step").alias("step")))
+    of_type = Window.partitionBy("type")
+    ends = steps.groupBy("type").agg(F.min("week").alias("first"), F.max("week").alias("last"))
+    weeks = ends.select("type", F.explode(F.sequence("first", F.date_sub("last", 7), F.expr("interval 7 days"))).alias("week"))
+    counted = _null_safe_left(_null_safe_left(weeks, steps), changed).select(
+        "type", "week", F.sum(F.coalesce("step", F.lit(0))).over(of_type.orderBy("week")).alias("listings"), F.coalesce("moved", F.lit(0.0)).alias("moved"))
+    present = counted.where("listings > 0").withColumn("mean", F.col("moved") / F.col("listings"))
+    return present.select("type", "week", "listings", F.exp("mean").alias("change"),
+                          (100 * F.exp(F.sum("mean").over(of_type.orderBy("week")))).alias("index"))
+
+
+def _null_safe_left(weeks: DataFrame, more: DataFrame) -> DataFrame:
+    """Left join by type, null included, and week."""
+    more = more.withColumnsRenamed({"type": "other_type", "week": "other_week"})
+    same = F.col("type").eqNullSafe(F.col("other_type")) & (F.col("week") == F.col("other_week"))
+    return weeks.join(more, same, "left").drop("other_type", "other_week")
+
+
+# DuckDB statement of the same over the view ``fetches`` of accepted records, by listing every week of every listing.
+ASKING_PRICE_INDEX_SQL = """
+WITH priced AS (SELECT *, date_trunc('week', fetched_at)::DATE AS week FROM fetches WHERE listing_id IS NOT NULL AND price > 0),
+kinds AS (SELECT listing_id, arg_max(coalesce(type, '?'), (fetched_at, page_id)) AS type FROM fetches GROUP BY listing_id),
+offers AS (SELECT listing_id, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM priced GROUP BY listing_id),
+prices AS (
+    SELECT o.listing_id, o.week, arg_max(p.price, (p.fetched_at, p.page_id)) AS price
+    FROM offers o JOIN priced p ON p.listing_id = o.listing_id AND p.week <= o.week GROUP BY ALL),
+changes AS (
+    SELECT type, b.week, count(*) AS listings, exp(avg(ln(b.price / a.price))) AS change
+    FROM prices a JOIN prices b ON a.listing_id = b.listing_id AND b.week = a.week + 7 JOIN kinds k ON k.listing_id = b.listing_id
+    GROUP BY ALL)
+SELECT nullif(type, '?') AS type, week, listings, change,
+    (SELECT 100 * product(c.change) FROM changes c WHERE c.type = changes.type AND c.week <= changes.week) AS index
+FROM changes
+"""
+
+
+def feature_drift(new: DataFrame, old: DataFrame, text: tuple[str, ...], numbers: tuple[str, ...]) -> DataFrame:
+    """How far the values of two tables differ, per column: column_name and drift, from 0 to 1.
+
+    For text it is half the sum of the differences between the shares of each
+    value, null included. For numbers it is the greatest difference between the
+    shares of values up to any number, nulls left out. Drift is null where
+    either table has nothing to compare. Both tables are reduced to counts per
+    value first.
+    """
+    def values(rows: DataFrame, side: int) -> DataFrame:
+        as_text = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"), F.lit(None).cast("double").alias("number"),
+                            F.lit(True).alias("counts")) for c in text]
+        as_number = [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("text"), F.col(c).cast("double").alias("number"),
+                              F.col(c).isNotNull().alias("counts")) for c in numbers]
+        return rows.select(F.inline(F.array(*as_text, *as_number)), F.lit(side).alias("side"))
+
+    kinds = F.col("column_name").isin(list(text))
+    both = values(new, 1).unionByName(values(old, 0)).where("counts")
+    # Narrow ranges of numbers keep running sums short; see ``value_range``.
+    counts = write_table(both.groupBy("column_name", "text", "number").agg(
+        F.sum("side").alias("new"), F.sum(1 - F.col("side")).alias("old")).withColumn("range", value_range(F.col("number"))))
+    totals = counts.groupBy("column_name").agg(F.sum("new").alias("all_new"), F.sum("old").alias("all_old"))
+
+    def gap(new_rows: Column, old_rows: Column) -> Column:
+        return F.abs(F.try_divide(new_rows, F.col("all_new")) - F.try_divide(old_rows, F.col("all_old")))
+
+    texts = counts.where(kinds).join(totals, "column_name").groupBy("column_name").agg((F.sum(gap(F.col("new"), F.col("old"))) / 2).alias("drift"))
+    ranges = counts.where(~kinds).groupBy("column_name", "range").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    upto = Window.partitionBy("column_name").orderBy("range")
+    before = ranges.select("column_name", "range", *[(F.sum(c).over(upto) - F.col(c)).alias(f"{c}_before") for c in ("new", "old")])
+    within = Window.partitionBy("column_name", "range").orderBy("number")
+    steps = counts.where(~kinds).select("column_name", "range", *[F.sum(c).over(within).alias(c) for c in ("new", "old")])
+    steps = steps.join(before, ["column_name", "range"]).join(totals, "column_name")
+    numeric = steps.groupBy("column_name").agg(
+        F.max(gap(F.col("new") + F.col("new_before"), F.col("old") + F.col("old_before"))).alias("drift"))
+    names = new.sparkSession.createDataFrame([(c,) for c in (*text, *numbers)], "column_name string")
+    found = texts.unionByName(numeric).select("column_name", F.when(F.col("drift") > 1, 1.0).otherwise(F.col("drift")).alias("drift"))
+    return names.join(found, "column_name", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from dwellspark.operators import extract as E
 from dwellspark.operators import history as HI
+from dwellspark.operators.reports import first_seen_rows
 from dwellspark.plans.listings import cleaned_table, typed_rows
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import new_run_dir
@@ -96,6 +97,23 @@ def merge_into_listing_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def consolidate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Master table of what the crawled pages, the appended CSV and the listing table know of each listing.
+
+    A CSV row holds from the end of the first run that produced it, as later runs
+    append old rows again. The table is written to this run's folder and read back.
+    """
+    seen = first_seen_rows(typed_rows(spark, tables_dir))
+    master = HI.consolidate({
+        "detail_pages": _records(spark, tables_dir).withColumn("at", F.col("fetched_at")),
+        "listing_rows": seen.withColumn("at", F.date_add("first_run_day", 1)),
+        "listing_store": read_listing_store(spark, tables_dir).withColumn("at", F.col("loaded_at")),
+    })
+    path = f"{new_run_dir(spark, 'consolidate_listings')}/master"
+    master.write.mode("overwrite").parquet(path)
+    return spark.read.schema(master.schema).parquet(path)
+
+
 def rebuild_history(spark: SparkSession, typed: DataFrame, out_dir: str) -> DataFrame:
     """Distinct listing history with the run day that first produced each row, resumable after a stop.
 

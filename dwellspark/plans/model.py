@@ -10,6 +10,7 @@ replacing the model stored under that key.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from dwellspark.operators import clean as K
 from dwellspark.operators import features as FE
 from dwellspark.operators import model as M
-from dwellspark.plans.listings import cleaned_table
+from dwellspark.operators.reports import first_seen_rows
+from dwellspark.plans.listings import cleaned_table, typed_rows
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import ensure_checkpoint_dir, new_run_dir, work_dir
 from dwellspark.sources.files import exists
@@ -95,7 +97,7 @@ def encode_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def baseline_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out error of always predicting the training mean price."""
-    data = split_table(spark, tables_dir)
+    data = write_table(split_table(spark, tables_dir).select("price", "split"))
     train_mean = data.where(F.col("split") == "train").agg(F.avg("price")).first()[0]
     test = data.where(F.col("split") == "test")
     return test.agg(
@@ -174,6 +176,16 @@ def tune_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tune_model(spark, data, TUNING_GRID, new_run_dir(spark, "tune_price_model"))
 
 
+def backtest_price_model(spark: SparkSession, tables_dir: str, days_back: tuple[int, ...] = (28, 21, 14, 7)) -> DataFrame:
+    """Error of the price model as daily use would have met it, for dates before the newest run."""
+    typed = typed_rows(spark, tables_dir)
+    newest = typed.agg(F.max("run_day")).first()[0]
+    seen = K.fill_and_cast(K.filter_postcodes(K.require_fields(first_seen_rows(typed))))
+    rows = write_table(K.fill_categoricals(seen.drop("run_count")))
+    ensure_checkpoint_dir(spark)
+    return M.backtest(rows, [newest - dt.timedelta(days=d) for d in days_back] if newest else [])
+
+
 def price_residuals_by_postcode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean residual and absolute error of the model per postcode on test rows."""
     preds = _test_predictions(spark, tables_dir, ("listing_id", "price", "postcode"))

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellspark.operators import clean as K
 from dwellspark.operators import crawl as C
@@ -127,3 +128,33 @@ def test_saved_model_predicts_as_when_it_was_fitted(spark, data_dir, monkeypatch
     saved = MJ.save_price_model(spark, f"{data_dir}/sf0.001").collect()
     assert len(saved) == trained.count() > 0 and trained.schema["listing_id"].dataType.typeName() == "long"
     assert all(r.prediction == r.reloaded_prediction for r in saved)
+
+
+def test_each_field_keeps_its_newest_value(spark):
+    def rows(*given):
+        full = [tuple(dict(zip(("listing_id", "at", "price", "postcode", "garden"), g, strict=True)).get(c) for c in [*LISTING_COLUMNS, "at"]) for g in given]
+        return spark.createDataFrame(full, T.StructType([*TYPED_ROWS_SCHEMA.fields[1:], T.StructField("at", T.TimestampType())]))
+
+    day = [dt.datetime(2026, 9, d) for d in range(1, 5)]
+    pages = rows((1, day[1], 100.0, "", None), (1, day[0], 90.0, "10", True), (None, day[3], 1.0, "x", None))
+    csv = rows((1, day[1], 500.0, "20", False), (2, day[1], float("nan"), None, None))
+    store = rows((1, day[2], None, None, None), (2, day[0], 7.0, " a ", True), (2, day[0], 8.0, " B ", False))
+    found = {r.listing_id: r for r in HI.consolidate({"p": pages, "c": csv, "a": store.unionByName(store)}).collect()}
+    assert {i: (r.price, r.postcode, r.garden, r.sources) for i, r in found.items()} == {
+        1: (100.0, "20", False, ["a", "c", "p"]), 2: (8.0, " a ", True, ["a", "c"])}
+
+
+def test_backtest_scores_only_new_listings(spark):
+    days = [dt.date(2026, 9, d) for d in range(1, 21)]
+    rows = [(days[i % 20], i if i % 50 else None, 100_000.0 + 1000 * (i % 90), 50.0 + i % 90) for i in range(400)]
+    rows += [(days[12], 0 + 1, 5.0, 1.0)]  # seen before
+    table = K.fill_categoricals(K.fill_and_cast(typed_rows(spark, rows))).withColumnRenamed("run_day", "first_run_day")
+    found = {r.cutoff: r for r in M.backtest(table, [dt.date(2026, 8, 1), days[9], days[19]], gbt_settings={"maxIter": 5, "maxDepth": 4}).collect()}
+    train = [r for r in rows if r[0] <= days[9]]
+    known = {r[1] for r in train}
+    test = [r for r in rows if days[9] < r[0] <= days[16] and r[1] is not None and r[1] not in known]
+    mean = sum(r[2] for r in train) / len(train)
+    row = found[days[9]]
+    assert (row.train_rows, row.test_rows) == (len(train), len(test))
+    assert row.baseline_mae == pytest.approx(sum(abs(r[2] - mean) for r in test) / len(test)) and row.mae < row.baseline_mae
+    assert tuple(found[dt.date(2026, 8, 1)])[1:] == (0, 0, None, None) and tuple(found[days[19]])[1:] == (401, 0, None, None)

@@ -78,3 +78,32 @@ def test_time_on_market_equals_sql(spark):
     found = market.time_on_market(table)
     assert near(map(tuple, found.collect())) == near(con.sql(market.TIME_ON_MARKET_SQL).fetchall())
     assert market.time_on_market(table.limit(0)).count() == 0
+
+
+def test_price_index_equals_sql(spark):
+    pick = random.Random(5)
+    start = dt.datetime(2026, 8, 31)  # a Monday
+    rows = [(pick.choice([1, 2, 3, 4, 5, 6, None]), pick.choice(["H", "A", None]), start + dt.timedelta(hours=pick.randint(0, 2000)), k,
+             pick.choice([None, 0.0, 100.0, 120.0, 90.5])) for k, _ in enumerate(range(60))]
+    rows += [(99, "lone", start + dt.timedelta(days=1), 900, 5.0), (98, "gap", start, 901, 100.0), (98, "gap", start + dt.timedelta(days=28), 902, 150.0)]
+    table = spark.createDataFrame(rows, "listing_id long, type string, fetched_at timestamp, page_id long, price double")
+    con = duckdb.connect()
+    con.register("fetches", table.toPandas())
+    found = market.asking_price_index(table)
+    assert near(map(tuple, found.collect())) == near(con.sql(market.ASKING_PRICE_INDEX_SQL).fetchall())
+    # A price holds until the next fetch; a listing of one week affects nothing.
+    assert [(r["listings"], r["change"], r["index"]) for r in found.where("type = 'gap'").orderBy("week").collect()] == [
+        (1, 1.0, 100.0)] * 3 + [(1, pytest.approx(1.5), pytest.approx(150))]
+    assert found.where("type = 'lone'").isEmpty() and market.asking_price_index(table.limit(0)).count() == 0
+
+
+def test_drift_by_hand(spark):
+    schema = "kind string, size double, gone int"
+    new = spark.createDataFrame([("a", 1.0, None), ("a", 2.0, None), (None, 3.0, None), ("b", None, None)], schema)
+    old = spark.createDataFrame([("a", 2.0, 1), ("A", 2.5, 2)], schema)
+    for one, other in ((new, old), (old, new)):
+        found = {r["column_name"]: r["drift"] for r in market.feature_drift(one, other, ("kind",), ("size", "gone")).collect()}
+        # Half of 0 + 0.25 + 0.25 + 0.5; up to 1 lie a third of the new sizes and no old ones.
+        assert found == {"kind": 0.5, "size": pytest.approx(1 / 3), "gone": None}
+    assert {r["drift"] for r in market.feature_drift(old, old, ("kind",), ("size",)).collect()} == {0.0}
+    assert {r["drift"] for r in market.feature_drift(old, old.limit(0), ("kind",), ("size",)).collect()} == {None}
