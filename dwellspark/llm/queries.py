@@ -56,9 +56,11 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    blocked = spark.createDataFrame([(f"*{word}",) for word in UNWANTED_HOST_WORDS], "key string")
-    return url_filter.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES, blocked)
+    """Allow or block every page by its URL; the block list holds all hosts that carry an unwanted word."""
+    pages = _table(spark, tables_dir, "pages")
+    host = url_filter.host_and_path(F.col("url"))[0]
+    unwanted = F.exists(url_filter.word_keys(host), lambda word: word.isin([f"*{w}" for w in UNWANTED_HOST_WORDS]))
+    return url_filter.filter_urls(pages, URL_RULES, pages.where(unwanted).select(host.alias("key")).distinct())
 
 
 def judge_document_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

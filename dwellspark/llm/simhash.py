@@ -31,6 +31,8 @@ BITS = 64
 RADIUS = 3
 HASH_SEED = 42
 _SLICE = 1 << 17
+#: Fingerprints of a task that emits the values around them.
+_EMITTED_ROWS = 8192
 
 
 def _signed(value: int) -> int:
@@ -83,6 +85,11 @@ def fingerprints(docs: DataFrame, text: str = "text", shingle: int = 3) -> DataF
     return rows.mapInArrow(scan, "doc_id long, fp long, text_hash long")
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Deal stored fingerprints evenly, as each becomes hundreds of rows."""
+    return prints.repartition(-(-prints.count() // _EMITTED_ROWS) or 1)
+
+
 def _masks(flips: list[tuple[int, ...]]) -> Column:
     return F.array(*[F.lit(_signed(sum(1 << p for p in positions))) for positions in flips])
 
@@ -102,7 +109,7 @@ def _with_possible_partner(prints: DataFrame) -> DataFrame:
         keys = F.concat(F.array(value), F.coalesce(around, F.array().cast("array<long>")))
         return F.transform(keys, lambda k: k * 2 + side)
 
-    keys = prints.select("fp", F.explode(F.concat(variants(low, 0), variants(high, 1))).alias("key"))
+    keys = _spread(prints).select("fp", F.explode(F.concat(variants(low, 0), variants(high, 1))).alias("key"))
     # The least and the greatest owner of a key differ exactly when it has more than one.
     shared = keys.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a < b").select("key")
     return keys.join(shared, "key", "left_semi").select("fp").distinct()
@@ -120,7 +127,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     half = BITS // 2
     far = _masks([p for side in (0, half) for p in combinations(range(side, side + half), 2)])
     even = F.bit_count("fp") % 2 == 0
-    chosen = materialize(_with_possible_partner(prints))
+    chosen = _spread(materialize(_with_possible_partner(prints)))
     close = chosen.select("fp", F.explode(near).alias("mask"), F.lit(True).alias("close"))
     wide = chosen.where(even).select("fp", F.explode(far).alias("mask"), F.lit(False).alias("close"))
     met = close.unionByName(wide).select(F.col("fp").bitwiseXOR(F.col("mask")).alias("value"), "fp", "close")
@@ -147,7 +154,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", shingle: int = 3) -> Da
 
 def _grouped(docs: DataFrame, text: str, shingle: int) -> DataFrame:
     rows = materialize(fingerprints(docs, text, shingle))
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    prints = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     links = fingerprint_links(prints.select("fp"))
     roots = connected_components(links)
     named = (

@@ -4,21 +4,25 @@ The first filter holds the listed keys. Over all keys of the corpus it also
 passes some that aren't listed; the second filter holds those, the third the
 listed keys that the second passes by mistake, and so on until a level errs on
 no key. As the levels were built over every key that can be asked for, answers
-are exact, and URLs are judged in their scan without a join. Only the list sets
-the size of the filters; a list too long for them is joined instead.
+are exact, and URLs are judged in their scan without a join. The first filter is
+so fine that it errs on no more keys than are listed, so all filters together
+take a few bytes per listed key: the list sets their size, and a corpus a
+thousand times larger adds less than two. A list too long for them is joined
+instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.sources.storage import write_table
 
-#: Bits per key of a filter, and hash functions.
-BITS_PER_KEY = 12
+#: Least number of hash functions of a filter.
 HASHES = 4
 #: Longer lists are joined, as their filters would be too large to send to every task.
 MAX_LISTED = 5_000_000
@@ -49,17 +53,29 @@ def word_keys(host: Column) -> Column:
     return F.transform(F.split(host, r"[.-]"), lambda w: F.concat(F.lit("*"), w))
 
 
-def _positions(key: Column, level: int, bits: int) -> list[Column]:
-    """Bit numbers of a key in a filter, from two hashes."""
-    one, two = F.xxhash64(key, F.lit(level)), F.xxhash64(key, F.lit(-1 - level))
-    return [F.pmod(F.shiftright(one, 8) + i * F.shiftright(two, 8), F.lit(bits)) for i in range(HASHES)]
+@dataclass(frozen=True)
+class Bloom:
+    """One filter: its place in the cascade, hash functions, number of bits, and their bytes."""
 
+    level: int
+    hashes: int
+    bits: int
+    data: bytes = b""
 
-def _build(keys: DataFrame, level: int, n: int) -> tuple[int, bytes]:
-    """Filter of ``n`` keys as its number of bits and their bytes."""
-    pages = -(-n * BITS_PER_KEY // _PAGE_BITS)
-    bits = pages * _PAGE_BITS
-    position = keys.select(F.explode(F.array(*_positions(F.col("key"), level, bits))).alias("p"))
+    def positions(self, key: Column) -> list[Column]:
+        """Bit numbers of a key, from two hashes."""
+        one, two = F.xxhash64(key, F.lit(self.level)), F.xxhash64(key, F.lit(-1 - self.level))
+        # Shifted so that no sum overflows.
+        return [F.pmod(F.shiftright(one, 8) + i * F.shiftright(two, 8), F.lit(self.bits)) for i in range(self.hashes)]
+
+
+def _build(keys: DataFrame, level: int, n: int, others: int) -> Bloom:
+    """Filter of ``n`` keys that passes about ``n`` of the ``others`` at most."""
+    hashes = max(HASHES, math.ceil(math.log2(max(others / n, 1))))
+    # A filter errs least when half of its bits are set.
+    bits = -(-math.ceil(n * hashes / math.log(2)) // _PAGE_BITS) * _PAGE_BITS
+    empty = Bloom(level, hashes, bits)
+    position = keys.select(F.explode(F.array(*empty.positions(F.col("key")))).alias("p"))
     # Bit and page numbers count from one.
     rows = (
         position.groupBy(F.floor(F.col("p") / _PAGE_BITS).cast("int").alias("page"))
@@ -68,18 +84,18 @@ def _build(keys: DataFrame, level: int, n: int) -> tuple[int, bytes]:
     out = bytearray(bits // 8)
     for row in rows:
         out[row["page"] * _PAGE_BITS // 8 : (row["page"] + 1) * _PAGE_BITS // 8] = row["bytes"]
-    return bits, bytes(out)
+    return replace(empty, data=bytes(out))
 
 
-def _passes(key: Column, level: int, bits: int, data: bytes) -> Column:
+def _passes(key: Column, bloom: Bloom) -> Column:
     """Whether all bits of a key are set."""
-    stored = F.lit(bytearray(data))
+    stored = F.lit(bytearray(bloom.data))
 
     def is_set(p: Column) -> Column:
         byte = F.conv(F.hex(F.substring(stored, F.floor(p / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
         return F.getbit(byte, F.pmod(p, F.lit(8)).cast("int")) == 1
 
-    tests = [is_set(p) for p in _positions(key, level, bits)]
+    tests = [is_set(p) for p in bloom.positions(key)]
     answer = tests[0]
     for test in tests[1:]:
         answer = answer & test
@@ -95,20 +111,20 @@ class Cascade:
             listed.select("key", F.lit(True).alias("listed")))
         # Each key once; a key on the list counts as listed.
         keys = write_table(marked.where("key is not null").groupBy("key").agg(F.max("listed").alias("listed")))
-        self.levels: list[tuple[int, bytes]] = []
+        self.levels: list[Bloom] = []
         wanted = True
-        while n := keys.where(F.col("listed") == wanted).count():
-            level = len(self.levels)
-            self.levels.append(_build(keys.where(F.col("listed") == wanted), level, n))
+        while (sizes := {row["listed"]: row["count"] for row in keys.groupBy("listed").count().collect()}).get(wanted):
+            own = keys.where(F.col("listed") == wanted)
+            self.levels.append(_build(own, len(self.levels), sizes[wanted], sizes.get(not wanted, 0)))
             # Those of the other kind that pass must be told apart by the next level.
-            keys = keys.where((F.col("listed") == wanted) | _passes(F.col("key"), level, *self.levels[-1]))
+            keys = keys.where((F.col("listed") == wanted) | _passes(F.col("key"), self.levels[-1]))
             wanted = not wanted
 
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed."""
         answer = F.lit(len(self.levels) % 2 == 1)
         for level in reversed(range(len(self.levels))):
-            answer = F.when(_passes(key, level, *self.levels[level]), answer).otherwise(F.lit(level % 2 == 1))
+            answer = F.when(_passes(key, self.levels[level]), answer).otherwise(F.lit(level % 2 == 1))
         return answer
 
 

@@ -51,6 +51,17 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert universe.where(cascade.contains(F.col("key")) != F.col("key").like("%7")).count() == 0
 
 
+def test_filters_follow_the_list_and_not_the_corpus(spark):
+    listed = spark.range(20_000).select(F.concat(F.lit("k"), "id").alias("key"))
+    sizes = []
+    for n in (100_000, 2_000_000):
+        universe = spark.range(n).select(F.concat(F.lit("k"), "id").alias("key"))
+        cascade = url_filter.Cascade(universe, listed)
+        assert universe.where(cascade.contains(F.col("key"))).count() == 20_000
+        sizes.append(sum(len(bloom.data) for bloom in cascade.levels))
+    assert sizes[0] < sizes[1] < 2.5 * sizes[0] and sizes[1] < 6 * 20_000
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
     monkeypatch.setattr(nearest, "QUERY_ROWS", 7)
