@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the one before kept, and the
 folder of the tables. ``run`` applies all stages to the stored documents.
+
+A null text counts as empty everywhere, and a null source as one more source.
+Rows without a doc_id take part like others. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -15,17 +18,17 @@ from dwellspark.sources.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects; repeated rows stay or go together."""
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir), queries.GOOD_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
+    """Keep one document of every group of near duplicates; of repeated rows, one stays."""
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask secrets that look live; character counts follow the texts."""
+    """Mask secrets that look live; character counts follow the texts, and all rows stay."""
     masked = secret_spans.mask_secrets(docs, owner="source", repository="doc_id")
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
