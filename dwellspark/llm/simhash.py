@@ -7,8 +7,9 @@ shuffle, and all that meet there are linked. A value has few neighbours by
 geometry, so no group is large, however many near copies a document has.
 
 Emitting costs hundreds of values per fingerprint. An exact test comes first:
-one half of the bits of a linked pair holds at most one of its differing bits,
-so a fingerprint whose halves meet nobody's has no partner and emits nothing.
+three differing bits leave at least five of the eight bytes as they are, so a
+fingerprint that shares no five bytes with another has no partner and emits
+nothing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dwellspark.llm.batches import joined_words, split_words, text_chunks
 from dwellspark.operators.components import connected_components
@@ -95,24 +97,14 @@ def _masks(flips: list[tuple[int, ...]]) -> Column:
 
 
 def _with_possible_partner(prints: DataFrame) -> DataFrame:
-    """Fingerprints that meet another in a half of the bits, up to one bit apart there.
-
-    Values one bit apart differ in parity, so only odd halves emit their one-bit variants.
-    """
-    half = BITS // 2
-    low = F.col("fp").bitwiseAND(F.lit((1 << half) - 1))
-    high = F.shiftrightunsigned("fp", half)
-    flips = F.array(*[F.lit(1 << p) for p in range(half)])
-
-    def variants(value: Column, side: int) -> Column:
-        around = F.when(F.bit_count(value) % 2 == 1, F.transform(flips, lambda m: value.bitwiseXOR(m)))
-        keys = F.concat(F.array(value), F.coalesce(around, F.array().cast("array<long>")))
-        return F.transform(keys, lambda k: k * 2 + side)
-
-    keys = _spread(prints).select("fp", F.explode(F.concat(variants(low, 0), variants(high, 1))).alias("key"))
+    """Fingerprints that share five of their eight bytes with another, as all do that have one within three bits."""
+    same = F.array(*[F.lit(_signed(sum(0xFF << 8 * byte for byte in kept))) for kept in combinations(range(BITS // 8), BITS // 8 - RADIUS)])
+    keys = _spread(prints).select("fp", F.posexplode(same).alias("place", "mask"))
+    keys = keys.select("fp", F.xxhash64("place", F.col("fp").bitwiseAND(F.col("mask"))).alias("key"))
     # The least and the greatest owner of a key differ exactly when it has more than one.
-    shared = keys.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a < b").select("key")
-    return keys.join(shared, "key", "left_semi").select("fp").distinct()
+    owners = Window.partitionBy("key")
+    shared = keys.select("fp", F.min("fp").over(owners).alias("a"), F.max("fp").over(owners).alias("b"))
+    return shared.where("a < b").select("fp").distinct()
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
