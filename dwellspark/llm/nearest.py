@@ -11,7 +11,6 @@ has to fit one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
