@@ -10,7 +10,10 @@ copied in part; only blocks that meet another with the same border hash can be
 such, and their windows are compared one by one.
 
 Every step is an aggregate or an equality join over hashes, so a passage that a
-third of all documents share is never gathered, and nothing is capped.
+third of all documents share is never gathered, and nothing is capped. The few
+hashes that hold a notable share of all rows are joined apart, where the rows
+lie. Contents are compared only under the same border, so two passages pass for
+one only if both hashes, of different words, agree by chance.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from dwellspark.sources.storage import materialize, write_table
 
 WINDOW = 50
 _GRAM = 16
+#: A hash that holds more than one in so many rows is joined apart; there are fewer of them than this.
+_FREQUENT_SHARE = 2000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -90,37 +95,51 @@ def _blocks(docs: DataFrame, window: int) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(scan, schema)
 
 
+def _join_counted(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table``, whose ``count`` says how many rows each of its keys has.
+
+    A frequent key would bring all its rows into one task. Fewer than
+    ``_FREQUENT_SHARE`` keys can be frequent, so these are sent to the rows.
+    """
+    table = materialize(table)
+    limit = table.agg(F.sum("count")).first()[0] or 0
+    often = F.col("count") * _FREQUENT_SHARE > limit
+    frequent, rare = table.where(often).drop("count"), table.where(~often).drop("count")
+    others = rows.join(F.broadcast(frequent.select(*keys)), keys, "left_anti")
+    here = rows.join(F.broadcast(frequent), keys, "inner" if how == "left" else how)
+    return here.unionByName(others.join(rare, keys, how))
+
+
 def _windows(blocks_of_docs: DataFrame, window: int) -> DataFrame:
-    """Hash every window of the listed blocks: doc_id, text_hash, start, content."""
+    """Hash every window of the listed blocks: doc_id, text_hash, start, border, content."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
             offsets, words = split_words(part.column("text"))
-            owner, start, n = _listed(part.column("blocks"))
+            owner, start, n, border = _listed(part.column("blocks"))
             within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             owner, start = np.repeat(owner, n), np.repeat(start, n) + within
             place = offsets[owner] + start
             content = _Hasher(words)(place, place + window)
             rows = part.select(["doc_id", "text_hash"]).take(pa.array(owner))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(start, pa.int32()), pa.array(content.view(np.int64))],
-                names=["doc_id", "text_hash", "start", "content"],
+                [*rows.columns, pa.array(start, pa.int32()), pa.array(np.repeat(border, n)), pa.array(content.view(np.int64))],
+                names=["doc_id", "text_hash", "start", "border", "content"],
             )
 
-    return blocks_of_docs.mapInArrow(scan, "doc_id long, text_hash long, start int, content long")
+    return blocks_of_docs.mapInArrow(scan, "doc_id long, text_hash long, start int, border long, content long")
 
 
-def _listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row number, start and length of each entry of a column of lists of (start, n)."""
+def _listed(lists: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row number and fields of each entry of a column of lists of integer structs."""
     rows = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
     flat = lists.flatten()
-    start, n = (flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
-    return rows, start, n
+    return rows, *(field.to_numpy(zero_copy_only=False).astype(np.int64) for field in flat.flatten())
 
 
-def _per_document(blocks: DataFrame) -> DataFrame:
+def _per_document(blocks: DataFrame, *fields: str) -> DataFrame:
     """The blocks of a document in one list, which is no longer than its text."""
-    return blocks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias("blocks"))
+    return blocks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*fields)).alias("blocks"))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -130,21 +149,23 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     parsed = write_table(_blocks(docs, window))
     # Most borders occur once; their blocks are literal and go no further.
-    shared = parsed.groupBy("border").count().where("count > 1").select("border")
-    blocks = write_table(parsed.join(shared, "border", "left_semi"))
-    contents = blocks.groupBy("border", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    borders = contents.groupBy("border").agg(F.min("content").alias("a"), F.max("content").alias("b"))
-    partly = borders.where("a != b").select("border", F.lit(True).alias("partly"))
+    shared = parsed.groupBy("border").count().where("count > 1")
+    blocks = write_table(_join_counted(parsed, shared, ["border"], "left_semi"))
+    passage = ["border", "content"]
+    holders = [F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("count")]
+    contents = write_table(blocks.groupBy(*passage).agg(*holders))
+    partly = contents.groupBy("border").agg(F.count("*").alias("count"), F.lit(True).alias("partly")).where("count > 1")
     known = (
-        contents.join(partly, "border", "left").where("partly or last_id > first_id")
-        .select("content", "first_id", F.coalesce("partly", F.lit(False)).alias("partly"))
+        _join_counted(contents.withColumnRenamed("count", "blocks"), partly, ["border"], "left")
+        .where("partly or last_id > first_id").withColumnRenamed("blocks", "count")
+        .select(*passage, "first_id", F.coalesce("partly", F.lit(False)).alias("partly"), "count")
     )
-    met = materialize(blocks.join(known, "content").where("partly or doc_id > first_id")
-                      .select("doc_id", "text_hash", "start", "n", (F.col("doc_id") > F.col("first_id")).alias("copied")))
-    open_blocks = _per_document(met.where("not copied"))
+    met = materialize(_join_counted(blocks, known, passage).where("partly or doc_id > first_id")
+                      .select("doc_id", "text_hash", "start", "n", "border", (F.col("doc_id") > F.col("first_id")).alias("copied")))
+    open_blocks = _per_document(met.where("not copied"), "start", "n", "border")
     windows = materialize(_windows(docs.join(open_blocks, ["doc_id", "text_hash"]), window))
-    earliest = windows.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copied = windows.join(earliest.where("last_id > first_id"), "content").where("doc_id > first_id")
+    earliest = windows.groupBy(*passage).agg(*holders).where("last_id > first_id").drop("last_id")
+    copied = _join_counted(windows, earliest, passage).where("doc_id > first_id")
     return met.where("copied").select("doc_id", "text_hash", "start", (F.col("n") + window - 1).alias("n")).unionByName(
         copied.select("doc_id", "text_hash", "start", F.lit(window).alias("n"))
     )
@@ -162,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"),
                        F.col(text).alias("text"))
-    spans = _per_document(repeated_spans(rows, window))
+    spans = _per_document(repeated_spans(rows, window), "start", "n")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
