@@ -12,8 +12,8 @@ such, and their windows are compared one by one.
 Every step is an aggregate or an equality join over hashes, so a passage that a
 third of all documents share is never gathered, and nothing is capped. The few
 hashes that hold a notable share of all rows are joined apart, where the rows
-lie. Contents are compared only under the same border, so two passages pass for
-one only if both hashes, of different words, agree by chance.
+lie. Blocks are compared only under the same border, so two of them pass for one
+only if both hashes agree by chance.
 """
 
 from __future__ import annotations
@@ -111,23 +111,23 @@ def _join_counted(rows: DataFrame, table: DataFrame, keys: list[str], how: str =
 
 
 def _windows(blocks_of_docs: DataFrame, window: int) -> DataFrame:
-    """Hash every window of the listed blocks: doc_id, text_hash, start, border, content."""
+    """Hash every window of the listed blocks: doc_id, text_hash, start, content."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
             offsets, words = split_words(part.column("text"))
-            owner, start, n, border = _listed(part.column("blocks"))
+            owner, start, n = _listed(part.column("blocks"))
             within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             owner, start = np.repeat(owner, n), np.repeat(start, n) + within
             place = offsets[owner] + start
             content = _Hasher(words)(place, place + window)
             rows = part.select(["doc_id", "text_hash"]).take(pa.array(owner))
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(start, pa.int32()), pa.array(np.repeat(border, n)), pa.array(content.view(np.int64))],
-                names=["doc_id", "text_hash", "start", "border", "content"],
+                [*rows.columns, pa.array(start, pa.int32()), pa.array(content.view(np.int64))],
+                names=["doc_id", "text_hash", "start", "content"],
             )
 
-    return blocks_of_docs.mapInArrow(scan, "doc_id long, text_hash long, start int, border long, content long")
+    return blocks_of_docs.mapInArrow(scan, "doc_id long, text_hash long, start int, content long")
 
 
 def _listed(lists: pa.Array) -> tuple[np.ndarray, ...]:
@@ -137,9 +137,9 @@ def _listed(lists: pa.Array) -> tuple[np.ndarray, ...]:
     return rows, *(field.to_numpy(zero_copy_only=False).astype(np.int64) for field in flat.flatten())
 
 
-def _per_document(blocks: DataFrame, *fields: str) -> DataFrame:
+def _per_document(blocks: DataFrame) -> DataFrame:
     """The blocks of a document in one list, which is no longer than its text."""
-    return blocks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*fields)).alias("blocks"))
+    return blocks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n")).alias("blocks"))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -161,11 +161,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .select(*passage, "first_id", F.coalesce("partly", F.lit(False)).alias("partly"), "count")
     )
     met = materialize(_join_counted(blocks, known, passage).where("partly or doc_id > first_id")
-                      .select("doc_id", "text_hash", "start", "n", "border", (F.col("doc_id") > F.col("first_id")).alias("copied")))
-    open_blocks = _per_document(met.where("not copied"), "start", "n", "border")
+                      .select("doc_id", "text_hash", "start", "n", (F.col("doc_id") > F.col("first_id")).alias("copied")))
+    open_blocks = _per_document(met.where("not copied"))
     windows = materialize(_windows(docs.join(open_blocks, ["doc_id", "text_hash"]), window))
-    earliest = windows.groupBy(*passage).agg(*holders).where("last_id > first_id").drop("last_id")
-    copied = _join_counted(windows, earliest, passage).where("doc_id > first_id")
+    earliest = windows.groupBy("content").agg(*holders).where("last_id > first_id").drop("last_id")
+    copied = _join_counted(windows, earliest, ["content"]).where("doc_id > first_id")
     return met.where("copied").select("doc_id", "text_hash", "start", (F.col("n") + window - 1).alias("n")).unionByName(
         copied.select("doc_id", "text_hash", "start", F.lit(window).alias("n"))
     )
@@ -183,7 +183,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"),
                        F.col(text).alias("text"))
-    spans = _per_document(repeated_spans(rows, window), "start", "n")
+    spans = _per_document(repeated_spans(rows, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
