@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellspark.operators.extract import filter_listing_links
 from dwellspark.schema import FIELDS, LISTING_COLUMNS, REJECT_REASONS
-from dwellspark.sources.storage import materialize
+from dwellspark.sources.storage import materialize, write_table
+
+OUTCOMES = ("accepted", *REJECT_REASONS)
 
 
 def search_urls(categories: DataFrame) -> DataFrame:
@@ -29,26 +32,29 @@ def search_urls(categories: DataFrame) -> DataFrame:
     )
 
 
-def funnel_counts(pairs: DataFrame, kept: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per category: kept links, distinct links, accepted pairs and rejects by reason.
+def url_outcomes(analyzed: DataFrame) -> DataFrame:
+    """Fetches of every URL by outcome: href, accepted and one column per reject reason."""
+    outcome = F.when(F.col("page_id").isNull(), "not_fetched").otherwise(F.coalesce("reason", F.lit("accepted")))
+    return analyzed.groupBy(F.col("url").alias("href")).agg(*[F.count_if(outcome == name).alias(name) for name in OUTCOMES])
+
+
+def funnel_counts(kept: DataFrame, analyzed: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category: kept links, distinct links, and their pairs with fetches by outcome.
 
-    ``pairs`` are the analysed link/page pairs with ``category``; categories
-    without pages give zeros.
+    Links and analysed fetches are counted per URL before they meet, so a
+    promoted listing is one row and no pairs are formed. A link without a fetch
+    counts as one pair, ``not_fetched``. Categories without pages give zeros.
     """
-    link_counts = kept.groupBy("category").agg(
-        F.count(F.lit(1)).alias("links"), F.count_distinct("href").alias("distinct_links")
-    )
-    outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
-    pair_counts = pairs.groupBy("category").agg(
-        *[F.count_if(outcome == r).alias(r) for r in ("accepted",) + REJECT_REASONS]
-    )
-    names = ["links", "distinct_links", "accepted", *REJECT_REASONS]
-    return (
-        categories.select("category")
-        .join(link_counts, "category", "left")
-        .join(pair_counts, "category", "left")
-        .select("category", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    per_href = kept.groupBy("category", "href").agg(F.count("*").alias("links"))
+    met = per_href.join(url_outcomes(analyzed).withColumn("stored", F.lit(True)), "href", "left")
+    missing = {"not_fetched": F.when(F.col("stored").isNull(), 1)}
+    counts = met.groupBy("category").agg(
+        F.sum("links").alias("links"), F.count("*").alias("distinct_links"),
+        *[F.sum(F.col("links") * F.coalesce(missing.get(name, F.lit(None)), name)).alias(name) for name in OUTCOMES],
     )
+    names = ["links", "distinct_links", *OUTCOMES]
+    return categories.select("category").join(counts, "category", "left").select(
+        "category", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
 
 
 def reject_reasons_by_day(analyzed: DataFrame) -> DataFrame:
@@ -64,26 +70,24 @@ def reject_reasons_by_day(analyzed: DataFrame) -> DataFrame:
     )
 
 
-def search_page_coverage(search_pages: DataFrame, links: DataFrame, kept: DataFrame,
-                         pairs: DataFrame) -> DataFrame:
-    """Per search page: anchors, kept links, distinct kept links, fetched and accepted."""
-    anchors = links.groupBy("search_page_id").agg(F.count(F.lit(1)).alias("anchors"))
-    listing = kept.groupBy("search_page_id").agg(
-        F.count(F.lit(1)).alias("listing_links"), F.count_distinct("href").alias("distinct_listing_links")
-    )
-    per_href = pairs.groupBy("search_page_id", "href").agg(
-        F.max(F.col("page_id").isNotNull().cast("int")).alias("fetched"),
-        F.max(F.col("reason").isNull().cast("int")).alias("accepted"),
-    )
-    reached = per_href.groupBy("search_page_id").agg(
-        F.sum("fetched").alias("fetched"), F.sum("accepted").alias("accepted")
+def search_page_coverage(search_pages: DataFrame, links: DataFrame, categories: DataFrame,
+                         analyzed: DataFrame) -> DataFrame:
+    """Per search page: anchors, kept links, distinct kept links, fetched and accepted.
+
+    The links of each page are counted per URL and stored, so the HTML is read once.
+    """
+    counted = write_table(links.groupBy("search_page_id", "category", "href").agg(F.count("*").alias("links")))
+    anchors = counted.groupBy("search_page_id").agg(F.sum("links").alias("anchors"))
+    fetches = sum((F.col(name) for name in OUTCOMES if name != "not_fetched"), F.lit(0))
+    reached = filter_listing_links(counted, categories).join(url_outcomes(analyzed), "href", "left").groupBy("search_page_id").agg(
+        F.sum("links").alias("listing_links"), F.count_distinct("href").alias("distinct_listing_links"),
+        F.count_distinct(F.when(fetches > 0, F.col("href"))).alias("fetched"),
+        F.count_distinct(F.when(F.col("accepted") > 0, F.col("href"))).alias("accepted"),
     )
     names = ["anchors", "listing_links", "distinct_listing_links", "fetched", "accepted"]
     return (
         search_pages.select("search_page_id", "category", "page")
-        .join(anchors, "search_page_id", "left")
-        .join(listing, "search_page_id", "left")
-        .join(reached, "search_page_id", "left")
+        .join(anchors, "search_page_id", "left").join(reached, "search_page_id", "left")
         .select("search_page_id", "category", "page",
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names])
     )

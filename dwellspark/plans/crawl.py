@@ -151,8 +151,7 @@ def crawl_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     search = read_search_pages(spark, tables_dir)
     categories = read_search_categories(spark, tables_dir)
     kept = E.kept_links(search, categories)
-    pairs = E.resolve_and_analyze(kept, read_stored_pages(spark, tables_dir))
-    return C.funnel_counts(pairs, kept, categories)
+    return C.funnel_counts(kept, E.analyze_pages(read_stored_pages(spark, tables_dir)), categories)
 
 
 def reject_reasons_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,10 +163,8 @@ def search_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored search page: anchors, listing links and how many reach a stored page."""
     search = read_search_pages(spark, tables_dir)
     categories = read_search_categories(spark, tables_dir)
-    links = E.extract_links(search)
-    kept = E.filter_listing_links(links, categories)
-    pairs = E.resolve_and_analyze(kept, read_stored_pages(spark, tables_dir))
-    return C.search_page_coverage(search, links, kept, pairs)
+    analyzed = E.analyze_pages(read_stored_pages(spark, tables_dir))
+    return C.search_page_coverage(search, E.extract_links(search), categories, analyzed)
 
 
 def top_linked_listings(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dwellspark.operators import extract as E
 from dwellspark.operators import history as HI
 from dwellspark.operators import reports as R
-from dwellspark.schema import DETAIL_PAGES_SCHEMA, LISTING_COLUMNS, TYPED_ROWS_SCHEMA
+from dwellspark.plans import listings
+from dwellspark.schema import DETAIL_PAGES_SCHEMA, LISTING_COLUMNS, LISTING_ROWS_SCHEMA, TYPED_ROWS_SCHEMA
 from dwellspark.sources import listing_csv
 from dwellspark.sources.tables import read_stored_pages
 from dwellspark.streaming import jobs as S
@@ -229,3 +230,29 @@ def test_late_rows_change_alerts_and_first_sightings(spark, scratch):
     # A restart finds nothing new and changes nothing.
     again = S.stream_first_seen_listings(spark, path, scratch + "/first", max_files_per_trigger=1).collect()
     assert sorted(again) == sorted(first)
+
+
+def test_hours_are_counted_once_the_watermark_has_passed(spark, scratch):
+    def fetch(page, hour, minute, status):
+        time = dt.datetime(2026, 9, 1, hour, minute)
+        return tuple({"page_id": page, "url": "u", "status": status, "fetched_at": time}.get(f.name) for f in DETAIL_PAGES_SCHEMA.fields)
+
+    batches = [[fetch(1, 1, 0, 200), fetch(2, 1, 59, 404), fetch(3, 2, 0, 404), fetch(4, 10, 0, 404)],
+               [fetch(5, 1, 30, 404), fetch(6, 5, 0, 404), fetch(7, 20, 0, 200)]]
+    for rows in batches:
+        spark.createDataFrame(rows, DETAIL_PAGES_SCHEMA).coalesce(1).write.mode("append").parquet(scratch + "/pages")
+        counts = S.stream_hourly_outcomes(spark, scratch + "/pages", scratch + "/out", watermark="6 hours")
+    # Page 5 came too late to count, and the hour of page 7 is still open.
+    assert sorted((r.hour.hour, r.outcome, r.pages) for r in counts.collect()) == [
+        (1, "http_status", 1), (1, "no_script", 1), (2, "http_status", 1), (5, "http_status", 1), (10, "http_status", 1)]
+
+
+def test_streamed_and_exported_listings_equal_the_cleaned_table(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    expected = sorted(map(tuple, listings.cleaned_table(spark, tables).collect()), key=repr)
+    exported = listings.export_cleaned_by_type(spark, tables)
+    assert expected and sorted(map(tuple, exported.collect()), key=repr) == expected
+    lines = spark.read.schema(LISTING_ROWS_SCHEMA).parquet(f"{tables}/listing_rows.parquet")
+    lines.repartition(3).write.parquet(scratch + "/lines")
+    streamed = S.stream_clean_listings(spark, scratch + "/lines", scratch + "/out", max_files_per_trigger=1)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == expected

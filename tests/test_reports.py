@@ -3,10 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dwellspark.operators import crawl as C
 from dwellspark.operators import history as HI
 from dwellspark.operators import reports as R
+from dwellspark.plans import crawl
 from dwellspark.schema import CLEAN_SCHEMA, LISTING_COLUMNS, LISTING_ROWS_SCHEMA, TYPED_ROWS_SCHEMA
 
 DAY = [dt.date(2026, 9, d) for d in range(1, 5)]
@@ -24,31 +26,45 @@ def found(df, *columns):
 
 @pytest.fixture(scope="module")
 def links(spark):
-    """Kept links of two pages, paired with analysed fetches."""
+    """Kept links of two pages."""
     kept = [(1, "house", "a"), (1, "house", "a"), (1, "house", "b"), (2, "house", "a"), (2, "house", "c")]
-    outcome = {"a": [(10, None), (11, "http_status")], "b": [(None, "not_fetched")], "c": [(12, "bad_json")]}
-    pairs = [(*link, page, reason) for link in kept for page, reason in outcome[link[2]]]
-    schema = "search_page_id long, category string, href string"
-    return spark.createDataFrame(kept, schema), spark.createDataFrame(pairs, schema + ", page_id long, reason string")
+    return spark.createDataFrame(kept, "search_page_id long, category string, href string")
 
 
-def test_crawl_funnel_counts_links_and_pairs(spark, links):
-    kept, pairs = links
+@pytest.fixture(scope="module")
+def fetches(spark):
+    """Analysed fetches of the linked URLs but ``b``, and of one that nobody links to."""
+    stored = [("a", 10, None), ("a", 11, "http_status"), ("c", 12, "bad_json"), ("z", 13, None), (None, 14, None)]
+    return spark.createDataFrame(stored, "url string, page_id long, reason string")
+
+
+def test_crawl_funnel_counts_links_and_pairs(spark, links, fetches):
     categories = spark.createDataFrame([("house",), ("flat",)], "category string")
     names = ("category", "links", "distinct_links", "accepted", "not_fetched", "http_status", "no_script", "bad_json", "missing_key")
-    assert found(C.funnel_counts(pairs, kept, categories), *names) == [("flat", *[0] * 8), ("house", 5, 3, 3, 1, 3, 0, 1, 0)]
+    assert found(C.funnel_counts(links, fetches, categories), *names) == [("flat", *[0] * 8), ("house", 5, 3, 3, 1, 3, 0, 1, 0)]
 
 
-def test_page_coverage_counts_each_link_once(spark, links):
-    kept, pairs = links
+def test_page_coverage_counts_each_link_once(spark, links, fetches):
     pages = spark.createDataFrame([(1, "house", 1), (2, "house", 2), (3, "house", 1)], "search_page_id long, category string, page int")
-    every = kept.unionByName(kept.where("search_page_id = 2"))
+    categories = spark.createDataFrame([("house", "")], "category string, link_needle string")
+    # Links of a category without a needle are anchors only.
+    every = links.unionByName(links.where("search_page_id = 2").withColumn("category", F.lit("other")))
     names = ("search_page_id", "anchors", "listing_links", "distinct_listing_links", "fetched", "accepted")
-    assert found(C.search_page_coverage(pages, every, kept, pairs), *names) == [(1, 3, 3, 2, 1, 1), (2, 4, 2, 2, 2, 1), (3, 0, 0, 0, 0, 0)]
+    assert found(C.search_page_coverage(pages, every, categories, fetches), *names) == [(1, 3, 3, 2, 1, 1), (2, 4, 2, 2, 2, 1), (3, 0, 0, 0, 0, 0)]
+
+
+def test_link_reports_read_the_pages_once(spark, data_dir):
+    def scans(report):
+        return report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    # Search pages, detail pages and the categories, which are read twice.
+    assert scans(crawl.crawl_funnel) == 4
+    # Detail pages, categories, names of the search pages, and their stored links for both counts.
+    assert scans(crawl.search_page_coverage) == 5
 
 
 def test_top_links_rank_by_pages_then_occurrences(links):
-    assert found(C.top_linked_listings(links[0], 2)) == [(1, "a", 2, 3), (2, "b", 1, 1)]
+    assert found(C.top_linked_listings(links, 2)) == [(1, "a", 2, 3), (2, "b", 1, 1)]
 
 
 def test_outcomes_by_day(spark):
