@@ -4,7 +4,9 @@ import math
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from dwellspark.functions import text as X
 from dwellspark.operators import clean as K
 from dwellspark.operators import reports as R
 from dwellspark.schema import LISTING_COLUMNS, LISTING_ROWS_SCHEMA
@@ -104,3 +106,9 @@ def test_null_counts_and_shape(spark, data_dir):
     assert {c for c, n in counts.items() if n} <= {"type", "subtype", "type_of_sale", "listing_id"}
     shape = K.table_shape(cleaned).first()
     assert shape.row_count == cleaned.count() and shape.column_count == 20
+
+
+def test_typing_reads_each_value_few_times():
+    # Long generated code is never compiled, which makes typing several times slower.
+    for typed in (X.to_double, X.to_bigint, X.to_int, X.to_postcode):
+        assert typed(F.col("some_value"))._jc.toString().count("some_value") <= 20
