@@ -89,6 +89,22 @@ def test_missing_categories_become_unknown(spark):
     assert [tuple(r) for r in filled.collect()] == [("Unknown", None), ("A", 1)]
 
 
+def test_first_rounds_of_a_model_equal_a_shorter_fit(spark, data_dir):
+    table = FE.assign_split(K.fill_categoricals(K.clean_listing_rows(read_listing_rows(spark, f"{data_dir}/sf0.001"))))
+    train, test = table.where("split = 'train'"), table.where("split = 'test'")
+    long, short = (M.fit_price_model(train, {"maxIter": rounds, "maxDepth": 3}) for rounds in (4, 2))
+    found, wanted, whole = (sorted(M.predict(m, test).collect()) for m in (M.first_rounds(long, 2), short, long))
+    assert found == wanted != whole
+
+
+def test_tuning_fits_settings_that_differ_in_rounds_once(spark, data_dir, monkeypatch):
+    table = K.fill_categoricals(K.clean_listing_rows(read_listing_rows(spark, f"{data_dir}/sf0.001")))
+    fits, fit = [], M.fit_price_model
+    monkeypatch.setattr(M, "fit_price_model", lambda rows, settings: fits.append(settings) or fit(rows, settings))
+    errors = M.cross_validate(table, [{"maxDepth": 2, "maxIter": rounds} for rounds in (1, 3)], folds=2)
+    assert fits == [{"maxDepth": 2, "maxIter": 3}] * 2 and len(set(errors)) == 2
+
+
 def test_cleaned_rows_are_computed_once(spark, data_dir, monkeypatch):
     table, read = P.cleaned_table(spark, f"{data_dir}/sf0.001").limit(40).checkpoint(), spark.sparkContext.accumulator(0)
 
