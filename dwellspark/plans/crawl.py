@@ -15,6 +15,7 @@ from dwellspark.operators import extract as E
 from dwellspark.schema import LISTING_COLUMNS
 from dwellspark.session import new_run_dir, work_dir
 from dwellspark.sources import listing_csv
+from dwellspark.sources.storage import write_table
 from dwellspark.sources.tables import (
     read_search_categories,
     read_search_pages,
@@ -87,17 +88,21 @@ def plan_gap_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_stored_pages(spark, tables_dir))
 
 
-def _category_pairs(spark: SparkSession, tables_dir: str, category: str | None = None) -> DataFrame:
+def _category_pairs(spark: SparkSession, tables_dir: str, category: str | None = None,
+                    analyzed: DataFrame | None = None) -> DataFrame:
     search = read_search_pages(spark, tables_dir)
     categories = read_search_categories(spark, tables_dir)
     if category is not None:
         search = search.where(F.col("category") == category)
         categories = categories.where(F.col("category") == category)
     kept = E.kept_links(search, categories)
+    if analyzed is not None:
+        return E.resolve_analyzed(kept, analyzed)
     return E.resolve_and_analyze(kept, read_stored_pages(spark, tables_dir))
 
 
-def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir: str, csv_dir: str, run: str) -> DataFrame:
+def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir: str, csv_dir: str, run: str,
+                    analyzed: DataFrame | None = None) -> DataFrame:
     """Whole ingest of one category as the batch ``run``.
 
     The analysed link/page pairs are written once as a Parquet table, which
@@ -106,9 +111,10 @@ def ingest_category(spark: SparkSession, tables_dir: str, category: str, out_dir
     The records are appended to the headed CSV dataset ``listings_<category>``
     in ``csv_dir``, where a repeated run replaces only its own batch. The tables
     ``pairs_``, ``rejects_`` and ``reject_counts_<category>`` go to ``out_dir``.
+    ``analyzed`` holds the analysed detail pages if they are at hand.
     """
     pairs_path = f"{out_dir}/pairs_{category}"
-    _category_pairs(spark, tables_dir, category).write.mode("overwrite").parquet(pairs_path)
+    _category_pairs(spark, tables_dir, category, analyzed).write.mode("overwrite").parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
     accepted = pairs.where(F.col("reason").isNull()).select("href", "page_id", *LISTING_COLUMNS)
     _append_run(accepted, f"{csv_dir}/listings_{category}", run)
@@ -136,10 +142,14 @@ def combine_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_run(spark: SparkSession, tables_dir: str, out_dir: str, csv_dir: str, run: str) -> DataFrame:
-    """Ingest both categories as the batch ``run`` and append their union, too; a repeated run replaces its own."""
+    """Ingest both categories as the batch ``run`` and append their union, too; a repeated run replaces its own.
+
+    The detail pages are analysed once and stored for both.
+    """
+    analyzed = write_table(E.analyze_pages(read_stored_pages(spark, tables_dir)))
     parts = []
     for category in CATEGORIES:
-        rows = ingest_category(spark, tables_dir, category, out_dir, csv_dir, run)
+        rows = ingest_category(spark, tables_dir, category, out_dir, csv_dir, run, analyzed)
         parts.append(rows.select(F.lit(category).alias("category"), *LISTING_COLUMNS))
     combined = parts[0].unionByName(parts[1], allowMissingColumns=True)
     _append_run(combined, f"{csv_dir}/listings_combined", run)

@@ -14,7 +14,7 @@ from dwellspark.operators import features as FE
 from dwellspark.operators import history as HI
 from dwellspark.operators import model as M
 from dwellspark.operators import reports as R
-from dwellspark.plans import daily
+from dwellspark.plans import crawl, daily
 from dwellspark.plans import history as H
 from dwellspark.plans import model as MJ
 from dwellspark.schema import LISTING_COLUMNS, TYPED_ROWS_SCHEMA
@@ -158,3 +158,10 @@ def test_backtest_scores_only_new_listings(spark):
     assert (row.train_rows, row.test_rows) == (len(train), len(test))
     assert row.baseline_mae == pytest.approx(sum(abs(r[2] - mean) for r in test) / len(test)) and row.mae < row.baseline_mae
     assert tuple(found[dt.date(2026, 8, 1)])[1:] == (0, 0, None, None) and tuple(found[days[19]])[1:] == (401, 0, None, None)
+
+
+def test_combining_analyses_the_pages_once(spark, data_dir, monkeypatch):
+    calls, analyze = [], crawl.E.analyze_pages
+    monkeypatch.setattr(crawl.E, "analyze_pages", lambda pages, **options: calls.append(1) or analyze(pages, **options))
+    assert crawl.combine_listings(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(calls) == 1
