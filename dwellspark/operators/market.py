@@ -73,7 +73,8 @@ def value_by_comparables(listings: DataFrame, tolerance: float = 0.2) -> DataFra
     """
     rows = listings.where("postcode is not null and type is not null and price > 0 and area > 0").select(
         "listing_id", *PLACE, F.col("price").cast("double").alias("price"), F.col("area").cast("double").alias("area"))
-    rows = rows.withColumn("own", F.col("price") / F.col("area"))
+    # Stored, as the listings may come from a long scan and are read again at the end.
+    rows = write_table(rows.withColumn("own", F.col("price") / F.col("area")))
     points = write_table(rows.groupBy(*PLACE, "area", F.col("own").alias("sqm_price")).agg(F.count("*").alias("n")))
 
     large = points.groupBy(*PLACE).agg(F.count("*").alias("size")).where(F.col("size") > POINTS)

@@ -107,3 +107,17 @@ def test_drift_by_hand(spark):
         assert found == {"kind": 0.5, "size": pytest.approx(1 / 3), "gone": None}
     assert {r["drift"] for r in market.feature_drift(old, old, ("kind",), ("size",)).collect()} == {0.0}
     assert {r["drift"] for r in market.feature_drift(old, old.limit(0), ("kind",), ("size",)).collect()} == {None}
+
+
+def test_listings_are_read_once_for_their_comparables(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(price):
+        read.add(1)
+        return price
+
+    rows = spark.createDataFrame([(i, "1000", "HOUSE", 100.0 + i, 50.0) for i in range(30)],
+                                 "listing_id long, postcode string, type string, price double, area double")
+    rows = rows.withColumn("price", F.udf(counted, "double").asNondeterministic()("price"))
+    assert len(market.value_by_comparables(rows).collect()) == 30
+    assert read.value == 30
