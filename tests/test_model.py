@@ -2,8 +2,10 @@
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from dwellspark.operators import boosting
 from dwellspark.operators import clean as K
 from dwellspark.operators import features as FE
 from dwellspark.operators import model as M
@@ -118,3 +120,32 @@ def test_cleaned_rows_are_computed_once(spark, data_dir, monkeypatch):
         before = read.value
         assert len(job(spark, "").collect()) == 40
         assert read.value - before == 40
+
+
+def test_boosting_gives_the_same_trees_however_rows_are_spread(spark, monkeypatch):
+    rows = spark.range(3000).select((F.col("id") % 97).cast("double").alias("a"), F.when(F.col("id") % 11 > 0, F.col("id") % 13).alias("b"))
+    rows = rows.withColumn("y", F.sin(F.col("a") / 9) + F.when(F.col("b") > 6, 1.0).otherwise(0.0))
+    trees = boosting.BoostedTrees(inputCols=["a", "b"], labelCol="y", predictionCol="p", maxIter=28, maxDepth=4, minInstancesPerNode=5)
+    alone = trees.fit(rows)
+    monkeypatch.setattr(boosting, "ROWS_ALONE", 0)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1000)
+    together = trees.fit(rows.repartition(7, "b"))
+    assert together.getOrDefault("trees") == alone.getOrDefault("trees")
+    errors = [alone.first_rounds(n).transform(rows).agg(F.avg(F.pow(F.col("p") - F.col("y"), 2))).first()[0] for n in (1, 28)]
+    assert errors[1] < 0.01 and errors[1] < errors[0] / 2
+
+
+def test_best_split_equals_brute_force():
+    pick = np.random.default_rng(1)
+    bins, residual = pick.integers(0, 6, (3, 200)).astype(np.uint8), np.rint(pick.normal(size=200) / boosting.GRID) * boosting.GRID
+    nothing = np.zeros(0, np.intp)
+    sums = next(boosting._level_sums([(bins, residual)], nothing, nothing, 0, np.zeros(1, np.intp), 3))
+    gain, feature, cut, left, right = (part[..., 0] for part in boosting._best_splits(sums, 10))
+    found = {}
+    for f in range(3):
+        for last in range(5):
+            sides = [residual[bins[f] <= last], residual[bins[f] > last]]
+            if min(map(len, sides)) >= 10:
+                found[f, last] = residual.var() * 200 - sum(side.var() * len(side) for side in sides)
+    assert (feature, cut) == max(found, key=found.get) and abs(gain - max(found.values())) < 1e-9
+    assert left[0] + right[0] == 200 and left[1] == residual[bins[feature] <= cut].sum()
