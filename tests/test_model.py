@@ -149,3 +149,17 @@ def test_best_split_equals_brute_force():
                 found[f, last] = residual.var() * 200 - sum(side.var() * len(side) for side in sides)
     assert (feature, cut) == max(found, key=found.get) and abs(gain - max(found.values())) < 1e-9
     assert left[0] + right[0] == 200 and left[1] == residual[bins[feature] <= cut].sum()
+
+
+def test_rows_held_by_one_task_descend_each_level_of_a_tree_once(monkeypatch):
+    pick, levels, descend = np.random.default_rng(2), [], boosting._descend
+    bins = pick.integers(0, 9, (2, 500)).astype(np.uint8)
+    residual = np.rint((np.sin(bins[0] / 3) + bins[1] / 9) / boosting.GRID) * boosting.GRID
+
+    def counted(bins, node, feature, cut, level, to):
+        levels.append(to - level)
+        return descend(bins, node, feature, cut, level, to)
+
+    monkeypatch.setattr(boosting, "_descend", counted)
+    assert len(list(boosting._boost([(bins, residual)], [1.0, 0.1, 0.1], depth=4, width=2, least=5))) == 3
+    assert sum(levels) == 3 * 4
