@@ -155,6 +155,12 @@ def test_html_scanned_once_and_no_python_in_plan(spark, data_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_payload_is_unwrapped_once(spark):
+    pages = spark.createDataFrame([], "page_id bigint, url string, status int, html string, fetched_at timestamp")
+    analyzed = E.analyze_pages(pages.union(pages.sparkSession.sql("SELECT id, 'u', 200, '<script>x</script>', now() FROM range(2)")))
+    assert analyzed._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 1
+
+
 def test_tag_names_end_where_the_name_ends(spark):
     html = '<a-card href="/card"></a-card><A\nhref="/a">x</A><script-x>y</script-x><script>first</script><script/>'
     pages = spark.createDataFrame([(1, "house", html)], "search_page_id bigint, category string, html string")
